@@ -372,3 +372,65 @@ def diagnostics(run: Backtest) -> DataFrame:
 
 def backtest_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics(_run(spark, data_dir))
+
+
+# ----------------------------------------------------------------- reports
+
+REPORT_PARAMS = DEFAULT_PARAMS.with_(cost_bps=1.0)
+
+
+def daily_report(run: Backtest) -> DataFrame:
+    """Per session: split, daily P&L and equity curve."""
+    return pnl.with_equity_curve(run.daily_with_split, run.keys).select(
+        *run.keys, "date", "split", "daily_pnl", "equity_curve"
+    )
+
+
+def write_report(spark: SparkSession, run: Backtest, name: str) -> tuple[DataFrame, DataFrame]:
+    """Materialise the daily report once, then write the per-split statistics
+    and the equity file from it.  Returns (daily report, statistics), both read
+    back from the written tables."""
+    from tidemark.session import new_output_dir
+
+    out = new_output_dir(spark, name)
+    daily_report(run).write.mode("errorifexists").parquet(f"{out}/daily")
+    daily = spark.read.parquet(f"{out}/daily")
+    stats = met.split_performance(daily, run.series(), run.keys, run.params)
+    stats.write.mode("errorifexists").parquet(f"{out}/stats")
+    (
+        daily.select(*run.keys, "date", "daily_pnl", "equity_curve")
+        .write.mode("errorifexists").option("header", "true").csv(f"{out}/equity_csv")
+    )
+    log.info("report written to %s", out)
+    return daily, spark.read.parquet(f"{out}/stats")
+
+
+def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship backtest over the runner's date range of the stored bars:
+    daily P&L, split and equity curve per symbol, with split statistics and the
+    equity file written alongside."""
+    from tidemark.plans.ingest import bars_scan
+
+    run = Backtest(bars_scan(spark, data_dir), REPORT_PARAMS)
+    daily, _ = write_report(spark, run, "backtest_report")
+    return daily
+
+
+def csv_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest from saved CSV exports: parse, quarantine bad lines, clean,
+    run the strategy and report overall, train and test statistics."""
+    from tidemark.plans.ingest import ingest_csv_lines
+    from tidemark.sources.bars import standardize_bars
+    from tidemark.sources.csv_bars import read_csv_lines
+    from tidemark.plans.tables import table_path
+
+    lines = read_csv_lines(spark, table_path(data_dir, "bar_csv_lines"))
+    good = ingest_csv_lines(spark, lines, "csv_backtest_ingest")
+    run = Backtest(standardize_bars(good), REPORT_PARAMS)
+    _, stats = write_report(spark, run, "csv_backtest_report")
+    return stats
+
+
+def full_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest report (split, daily P&L, equity curve) over every stored bar."""
+    return daily_report(Backtest(clean_bars(spark, data_dir), REPORT_PARAMS))
