@@ -79,13 +79,19 @@ def with_adaptive_multiplier(daily: DataFrame, params=DEFAULT_PARAMS) -> DataFra
 
 
 def with_train_test_split(daily: DataFrame, keys: Sequence[str] = SERIES, params=DEFAULT_PARAMS,
-                          column: str = "split") -> DataFrame:
+                          column: str = "split", eligible=None) -> DataFrame:
     """First ``floor(n * train_ratio)`` sessions by date are 'train', the rest 'test'.
 
     ``n`` counts every session of the series, warm-up included, and the
-    product is taken in binary floating point (90 x 0.7 gives 62).
+    product is taken in binary floating point (90 x 0.7 gives 62).  With
+    ``eligible`` (a boolean column true on a leading run of sessions) only
+    those sessions are counted and can train; the rest are test.  Live
+    trading uses it to freeze the split on the stored history.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    if eligible is None:
+        n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    else:
+        n = F.count(F.when(eligible, F.lit(1))).over(Window.partitionBy(*keys))
     n_train = F.floor(n.cast("double") * as_col(params.train_ratio).cast("double"))
     return daily.withColumns(
         {
@@ -124,14 +130,23 @@ def with_position_size(daily: DataFrame, params=DEFAULT_PARAMS) -> DataFrame:
     )
 
 
-def daily_regime(features: DataFrame, keys: Sequence[str] = SERIES, params=DEFAULT_PARAMS) -> DataFrame:
-    """The daily regime table, one row per session."""
+def daily_regime(features: DataFrame, keys: Sequence[str] = SERIES, params=DEFAULT_PARAMS,
+                 eligible_before: DataFrame | None = None) -> DataFrame:
+    """The daily regime table, one row per session.
+
+    ``eligible_before`` (series keys plus ``first_day``) freezes the split:
+    only sessions dated before ``first_day`` count and can train."""
     daily = realized_vol(features, keys, params)
     daily = with_previous_vol(daily, keys)
     daily = with_rolling_vol_stats(daily, keys, params)
     daily = with_vol_zscore(daily, params)
     daily = with_adaptive_multiplier(daily, params)
-    daily = with_train_test_split(daily, keys, params)
+    if eligible_before is None:
+        daily = with_train_test_split(daily, keys, params)
+    else:
+        daily = daily.join(eligible_before.select(*keys, "first_day"), list(keys), "left")
+        eligible = F.col("first_day").isNull() | (F.col("date") < F.col("first_day"))
+        daily = with_train_test_split(daily, keys, params, eligible=eligible).drop("first_day")
     daily = with_target_vol(daily, keys)
     return with_position_size(daily, params)
 
