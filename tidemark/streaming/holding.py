@@ -35,4 +35,5 @@ def hold_shares(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
         holding = shares
     if last is not None:
         state.update((holding, last))
-    yield pd.DataFrame(out, columns=INTENT_COLUMNS)
+    if out:
+        yield pd.DataFrame(out, columns=INTENT_COLUMNS)

@@ -24,8 +24,9 @@ from tidemark.streaming import holding, live
 cloudpickle.register_pickle_by_value(holding)
 
 
-def _empty_table(spark: SparkSession, path: str, schema) -> None:
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+def _ensure_table(spark: SparkSession, path: str, schema) -> None:
+    """Make sure a table exists (an empty append keeps it readable before any batch)."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
 def poll_source(data_dir: str) -> tuple[str, str]:
@@ -99,7 +100,7 @@ def run_poll_targets(spark: SparkSession, polls: tuple[str, str | None], clean:
                      files_per_trigger: int = 1) -> None:
     """Stream polls into a version log and append every poll's target."""
     log_path, targets = f"{out}/poll_log", f"{out}/poll_targets"
-    _empty_table(spark, targets, live.POLL_TARGETS)
+    _ensure_table(spark, targets, live.POLL_TARGETS)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         rel = live.relevant_polls(df)
