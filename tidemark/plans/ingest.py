@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schema
 from tidemark.session import new_output_dir
+from tidemark.functions.columns import session_date
 from tidemark.sources import bars as src
 from tidemark.sources import csv_bars
 from tidemark.sources.ticks import read_ticks, resample_bars, tick_bars
@@ -149,16 +150,21 @@ def bar_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five earliest and five latest clean bars of each symbol.
+    """The five earliest and five latest clean bars of each symbol."""
+    return head_tail_of(clean_bars(spark, data_dir))
 
-    The top-k is taken per session first (a session's first five bars can
-    hold the symbol's first five), then per symbol over those few candidates,
-    so no task sorts a whole symbol's history."""
-    bars = clean_bars(spark, data_dir).withColumn("_day", F.to_date("timestamp"))
+
+def head_tail_of(bars: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` earliest and ``n`` latest bars of each symbol, ranked from each end.
+
+    The top-k is taken per day first (a day's first ``n`` bars can hold the
+    symbol's first ``n``), then per symbol over those few candidates, so no
+    task sorts a whole symbol's history."""
+    bars = bars.withColumn("_day", session_date(F.col("timestamp")))
     out = []
     for end, ts in (("head", F.col("timestamp").asc()), ("tail", F.col("timestamp").desc())):
         per_day = bars.withColumn("_r", F.row_number().over(Window.partitionBy("symbol", "_day").orderBy(ts)))
-        cand = per_day.where(F.col("_r") <= 5)
+        cand = per_day.where(F.col("_r") <= n)
         ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy("symbol").orderBy(ts)))
-        out.append(ranked.where(F.col("rank") <= 5).withColumn("end", F.lit(end)))
+        out.append(ranked.where(F.col("rank") <= n).withColumn("end", F.lit(end)))
     return out[0].unionByName(out[1]).select(*schema.BAR_COLUMNS, "end", "rank")
