@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import clock_time, positive_log, session_date
@@ -39,9 +39,12 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     return df
 
 
-def with_session_calendar(bars: DataFrame, tz: str | None = None) -> DataFrame:
-    """Add ``date`` and ``time`` (``HH:MM:SS``): UTC unless ``tz`` is given."""
+def with_session_calendar(bars: DataFrame, tz: str | None = None, dated: bool = False) -> DataFrame:
+    """Add ``date`` and ``time`` (``HH:MM:SS``): UTC unless ``tz`` is given.
+    With ``dated`` the frame already carries its UTC ``date`` and keeps it."""
     ts = F.col("timestamp")
+    if dated and tz is None:
+        return bars.withColumn("time", clock_time(ts, tz))
     return bars.withColumns({"date": session_date(ts, tz), "time": clock_time(ts, tz)})
 
 
@@ -85,9 +88,14 @@ def with_log_return(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def intraday_features(bars: DataFrame, keys: Sequence[str] = SERIES, tz: str | None = None) -> DataFrame:
-    """Clean bars plus ``date``, ``time``, ``minute``, ``ret``, ``open_price``, ``move_from_open``."""
-    df = with_session_calendar(bars, tz)
+def intraday_features(bars: DataFrame, keys: Sequence[str] = SERIES, tz: str | None = None,
+                      dated: bool = False) -> DataFrame:
+    """Clean bars plus ``date``, ``time``, ``minute``, ``ret``, ``open_price``, ``move_from_open``.
+
+    ``dated`` says the bars already carry their UTC ``date`` (as
+    :func:`tidemark.sources.bars.standardize_bars` can keep it), which lets
+    the session windows reuse the cleaning step's partitioning."""
+    df = with_session_calendar(bars, tz, dated)
     df = with_log_return(df, keys)
     df = with_bar_ordinal(df, keys)
     df = with_session_open(df, keys)
@@ -108,5 +116,3 @@ def session_opens(features: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
     return features.groupBy(*keys, "date").agg(F.first("open_price").alias("open_price"))
 
 
-def overnight_flag(features: DataFrame) -> Column:
-    return F.col("minute") == 1

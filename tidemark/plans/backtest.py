@@ -27,12 +27,23 @@ KEY = ["symbol", "timestamp"]
 
 
 class Backtest:
-    """The stages of one strategy run over a bars frame, built lazily and shared."""
-
-    def __init__(self, bars: DataFrame, params: StrategyParams = DEFAULT_PARAMS, keys=("symbol",)):
+    """The stages of one strategy run over a bars frame, built lazily and shared.
+
+    The feature bars feed several branches (the daily regime, the noise
+    profile, the strategy table).  With ``materialize`` they are checkpointed
+    once to the shared checkpoint folder, so the branches read them back,
+    partitioned by session, instead of each scanning and shuffling the input
+    again; it also cuts the lineage a lost executor would have to replay.
+    ``dated`` says the bars carry their UTC ``date`` already.
+    """
+
+    def __init__(self, bars: DataFrame, params: StrategyParams = DEFAULT_PARAMS, keys=("symbol",),
+                 materialize: bool = False, dated: bool = False):
         self.params = params
         self.keys = list(keys)
         self.bars = bars
+        self.materialize = materialize
+        self.dated = dated
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -42,7 +53,11 @@ class Backtest:
 
     @property
     def features(self) -> DataFrame:
-        return self._get("features", lambda: feat.intraday_features(self.bars, self.keys, self.params.session_tz))
+        def build():
+            f = feat.intraday_features(self.bars, self.keys, self.params.session_tz, self.dated)
+            return f.checkpoint(eager=True) if self.materialize else f
+
+        return self._get("features", build)
 
     @property
     def regime(self) -> DataFrame:
@@ -73,7 +88,7 @@ class Backtest:
 
 
 def _run(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT_PARAMS) -> Backtest:
-    return Backtest(clean_bars(spark, data_dir), params)
+    return Backtest(clean_bars(spark, data_dir, dated=True), params, materialize=True, dated=True)
 
 
 # ----------------------------------------------------------------- features
@@ -86,27 +101,27 @@ def intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = feat.with_session_calendar(clean_bars(spark, data_dir))
+    bars = feat.with_session_calendar(clean_bars(spark, data_dir, dated=True), dated=True)
     return bars.select("symbol", "timestamp", "date", "time")
 
 
 def bar_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = feat.with_bar_ordinal(feat.with_session_calendar(clean_bars(spark, data_dir)))
+    bars = feat.with_bar_ordinal(feat.with_session_calendar(clean_bars(spark, data_dir, dated=True), dated=True))
     return bars.select("symbol", "timestamp", "date", "minute")
 
 
 def log_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = feat.with_log_return(feat.with_session_calendar(clean_bars(spark, data_dir)))
+    bars = feat.with_log_return(feat.with_session_calendar(clean_bars(spark, data_dir, dated=True), dated=True))
     return bars.select("symbol", "timestamp", "ret")
 
 
 def session_open(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = feat.with_session_open(feat.with_session_calendar(clean_bars(spark, data_dir)))
+    bars = feat.with_session_open(feat.with_session_calendar(clean_bars(spark, data_dir, dated=True), dated=True))
     return feat.session_opens(bars).select("symbol", "date", "open_price")
 
 
 def move_from_open(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = feat.with_session_open(feat.with_session_calendar(clean_bars(spark, data_dir)))
+    bars = feat.with_session_open(feat.with_session_calendar(clean_bars(spark, data_dir, dated=True), dated=True))
     return feat.with_move_from_open(bars).select("symbol", "timestamp", "move_from_open")
 
 
@@ -411,7 +426,7 @@ def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     equity file written alongside."""
     from tidemark.plans.ingest import bars_scan
 
-    run = Backtest(bars_scan(spark, data_dir), REPORT_PARAMS)
+    run = Backtest(bars_scan(spark, data_dir), REPORT_PARAMS, materialize=True)
     daily, _ = write_report(spark, run, "backtest_report")
     return daily
 
@@ -426,11 +441,11 @@ def csv_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines = read_csv_lines(spark, table_path(data_dir, "bar_csv_lines"))
     good = ingest_csv_lines(spark, lines, "csv_backtest_ingest")
-    run = Backtest(standardize_bars(good), REPORT_PARAMS)
+    run = Backtest(standardize_bars(good, "date"), REPORT_PARAMS, materialize=True, dated=True)
     _, stats = write_report(spark, run, "csv_backtest_report")
     return stats
 
 
 def full_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest report (split, daily P&L, equity curve) over every stored bar."""
-    return daily_report(Backtest(clean_bars(spark, data_dir), REPORT_PARAMS))
+    return daily_report(Backtest(clean_bars(spark, data_dir, dated=True), REPORT_PARAMS, materialize=True, dated=True))

@@ -215,13 +215,18 @@ def config_metrics_for(features: DataFrame, params: StrategyParams, keys: Sequen
 CONFIG_PARAMS = DEFAULT_PARAMS.with_(cost_bps=1.0)
 
 
+def checkpointed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature bars of all clean bars, checkpointed once: the daily branch and the
+    bar branch of the sweep both read them, and the bars are read only once."""
+    bars = clean_bars(spark, data_dir, dated=True)
+    return require_columns(intraday_features(bars, dated=True)).checkpoint(eager=True)
+
+
 def config_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run metrics of the default configuration with a cost of 1 basis point."""
-    features = require_columns(intraday_features(clean_bars(spark, data_dir)))
-    return config_metrics_for(features, CONFIG_PARAMS)
+    return config_metrics_for(checkpointed_features(spark, data_dir), CONFIG_PARAMS)
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the 36-point grid for every symbol, read once, in one job."""
-    features = require_columns(intraday_features(clean_bars(spark, data_dir)))
-    return sweep_metrics(features, SWEEP_GRID)
+    return sweep_metrics(checkpointed_features(spark, data_dir), SWEEP_GRID)

@@ -38,9 +38,10 @@ def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "minute_bars")
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardize_bars(raw_bars(spark, data_dir))
+def clean_bars(spark: SparkSession, data_dir: str, dated: bool = False) -> DataFrame:
+    """Clean bars; ``dated`` keeps their UTC session date as ``date``."""
+    return standardize_bars(raw_bars(spark, data_dir), "date" if dated else None)
 
 
 def feature_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intraday_features(clean_bars(spark, data_dir))
+    return intraday_features(clean_bars(spark, data_dir, dated=True), dated=True)

@@ -32,7 +32,7 @@ def clean_values(bars: DataFrame) -> DataFrame:
     return bars.withColumns(cols)
 
 
-def standardize_bars(raw: DataFrame) -> DataFrame:
+def standardize_bars(raw: DataFrame, day_column: str | None = None) -> DataFrame:
     """Raw vendor bars to clean bars.
 
     Values are cleaned first, rows without a usable close are dropped, and of
@@ -43,7 +43,8 @@ def standardize_bars(raw: DataFrame) -> DataFrame:
     de-duplication.  That one exchange also satisfies the per-session windows
     of :func:`tidemark.operators.features.intraday_features`, so cleaning and
     feature building share a single shuffle, and a hot symbol is spread over
-    its sessions rather than landing in one task.
+    its sessions rather than landing in one task.  Pass ``day_column`` to keep
+    the UTC session date under that name (and with it the partitioning).
     """
     cleaned = clean_values(raw.select(*schema.BAR_COLUMNS)).where(F.col("close").isNotNull())
     keyed = cleaned.withColumn("_day", session_date(F.col("timestamp"))).repartition("symbol", "_day")
@@ -52,7 +53,10 @@ def standardize_bars(raw: DataFrame) -> DataFrame:
         F.struct(*[F.col(c) for c in VERSION_RANK]),
     )
     deduped = keyed.groupBy("symbol", "_day", "timestamp").agg(best.alias("_bar"))
-    return deduped.select("symbol", "timestamp", *[F.col("_bar")[c].alias(c) for c in schema.BAR_COLUMNS[2:]])
+    day = [F.col("_day").alias(day_column)] if day_column else []
+    return deduped.select(
+        "symbol", "timestamp", *[F.col("_bar")[c].alias(c) for c in schema.BAR_COLUMNS[2:]], *day
+    )
 
 
 def _instant(value) -> F.Column:
