@@ -1,24 +1,39 @@
 """User backtest requests: many symbols, date ranges and parameter sets in one plan.
 
 Every valid request is a *run*: a series keyed by
-``(symbol, start_date, end_date, param_id)`` whose bars are the symbol's clean
-bars dated inside the range, with the parameter set's values as columns.
-Client retries name the same run and share its result.  The bars of a run
-are found by an equi-join on ``(symbol, date)`` against the run's dates
-(clamped to the symbol's data), so no bar meets a range it is not in.  Window
-lengths differ per run; their frames are bounded by the largest lengths in the
-parameter table (see :class:`tidemark.params.ColumnParams`).
+``(symbol, start_date, end_date, param_id)`` over the symbol's clean bars
+dated inside the range.  Client retries name the same run and share its
+result.
+
+A run's bars are whole sessions of its symbol, so most of its features equal
+those of the symbol's full history, which are computed once and shared by
+all runs:
+
+* bar features (ordinal, open, move) are the same; only the run's very first
+  return is missing, which changes the first session's realized volatility
+  (kept per session as a second statistic over the returns after the first);
+* the noise average of a bar equals the full-history one whenever the
+  window's oldest session lies inside the run, else it is missing; one column
+  per distinct noise window of the parameter table carries it.
+
+What is run-specific happens at session grain (regime, split, target, size:
+small) and on the run's surviving bars only (signals, positions, costs).
+Runs find their sessions by an equi-join on ``(symbol, date)`` against their
+dates, clamped to the symbol's data, so no row meets a range it is not in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import session_date
+from tidemark.functions.columns import full_window_mean
 from tidemark.operators import metrics as met
+from tidemark.operators import pnl
+from tidemark.operators import regime as reg
+from tidemark.operators import signals as sig
+from tidemark.operators.features import intraday_features, session_window
 from tidemark.params import ColumnParams
-from tidemark.plans.backtest import Backtest
 from tidemark.plans.tables import clean_bars, read_table
 
 RUN_KEYS = ["symbol", "start_date", "end_date", "param_id"]
@@ -41,31 +56,92 @@ def request_status(requests: DataFrame, bars: DataFrame, param_sets: DataFrame)
     return tagged.withColumn("status", status).drop("_sym_ok", "_par_ok")
 
 
-def run_bars(runs: DataFrame, bars: DataFrame, param_sets: DataFrame) -> DataFrame:
-    """The bars of every run, with the run's parameters as columns."""
-    dated = bars.withColumn("date", session_date(F.col("timestamp")))
-    span = dated.groupBy("symbol").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+def shared_features(features: DataFrame, noise_windows: list[int]) -> DataFrame:
+    """Full-history features plus, per noise window ``n``, the full-history noise
+    average ``_avg_n`` and the date ``_from_n`` of the oldest session in its window."""
+    slot = sig.slot_window()
+    cols = {}
+    for n in noise_windows:
+        cols[f"_avg_{n}"] = full_window_mean(F.col("move_from_open"), slot, n)
+        cols[f"_from_{n}"] = F.lag("date", n - 1).over(slot) if n > 1 else F.col("date")
+    return features.withColumns(cols)
+
+
+def session_stats(features: DataFrame, params: ColumnParams) -> DataFrame:
+    """Per session of the full history: realized volatility over all returns and
+    over the returns after the session's first bar."""
+    scale = F.sqrt(F.lit(float(params.bars_per_session)))
+    later = F.when(F.col("minute") > 1, F.col("ret"))
+    return features.groupBy("symbol", "date").agg(
+        (F.stddev_samp("ret") * scale).alias("_rv_all"),
+        (F.stddev_samp(later) * scale).alias("_rv_later"),
+    )
+
+
+def run_sessions(runs: DataFrame, sessions: DataFrame, param_sets: DataFrame) -> DataFrame:
+    """Every run's sessions with its parameters; ``_first`` is the run's first session."""
+    span = sessions.groupBy("symbol").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     lo = F.greatest("start_date", "_lo")
     hi = F.least("end_date", "_hi")
     run_dates = (
         runs.join(span, "symbol")
         .where(lo <= hi)
         .select(*RUN_KEYS, F.explode(F.sequence(lo, hi)).alias("date"))
-        .join(param_sets.select("param_id", *PARAM_COLUMNS), "param_id")
     )
-    return dated.join(run_dates, ["symbol", "date"]).drop("date")
+    joined = run_dates.join(sessions, ["symbol", "date"]).join(
+        param_sets.select("param_id", *PARAM_COLUMNS), "param_id"
+    )
+    first = F.min("date").over(Window.partitionBy(*RUN_KEYS))
+    return joined.withColumn("_first", first).withColumn(
+        "daily_rv", F.when(F.col("date") == F.col("_first"), F.col("_rv_later")).otherwise(F.col("_rv_all"))
+    )
+
+
+def run_regime(sessions: DataFrame, params: ColumnParams) -> DataFrame:
+    """The daily regime of every run (each run is its own series)."""
+    daily = reg.with_previous_vol(sessions, RUN_KEYS)
+    daily = reg.with_rolling_vol_stats(daily, RUN_KEYS, params)
+    daily = reg.with_vol_zscore(daily, params)
+    daily = reg.with_adaptive_multiplier(daily, params)
+    daily = reg.with_train_test_split(daily, RUN_KEYS, params)
+    daily = reg.with_target_vol(daily, RUN_KEYS)
+    return reg.with_position_size(daily, params)
+
+
+def run_strategy(features: DataFrame, regime: DataFrame, noise_windows: list[int], params: ColumnParams) -> DataFrame:
+    """Surviving bars of every run through signals, positions and costs."""
+    live = regime.where(F.col("k_adaptive").isNotNull()).select(
+        *RUN_KEYS, "date", "_first", "k_adaptive", "pos_size", "vol_zscore", "noise_window", "cost_bps"
+    )
+    bars = features.join(live, ["symbol", "date"])
+    nw = F.col("noise_window")
+    avg = F.coalesce(
+        *[F.when((nw == n) & (F.col(f"_from_{n}") >= F.col("_first")), F.col(f"_avg_{n}")) for n in noise_windows]
+    )
+    first_bar = (F.col("date") == F.col("_first")) & (F.col("minute") == 1)
+    bars = bars.withColumns({"avg_move_ext": avg, "ret": F.when(~first_bar, F.col("ret"))})
+    bars = sig.with_bands(sig.surviving(bars))
+    bars = sig.in_entry_window(sig.breakout(bars), params)
+    bars = sig.sized(sig.flatten_at_close(sig.first_touch(bars, RUN_KEYS), params))
+    bars = pnl.with_gross_return(bars, RUN_KEYS, params)
+    bars = pnl.with_turnover(bars, RUN_KEYS)
+    return pnl.with_net_return(bars, params)
 
 
 def run_requests(requests: DataFrame, bars: DataFrame, param_sets: DataFrame,
-                 max_rv_window: int, max_noise_window: int) -> DataFrame:
+                 max_rv_window: int, noise_windows: list[int], features: DataFrame | None = None) -> DataFrame:
     """One row per request with its status and, for 'ok', the performance
     statistics of its backtest (``n_days`` 0, NULL values and Sharpe 0.0 when
     nothing survives warm-up)."""
+    params = ColumnParams(max_rv_window=max_rv_window, max_noise_window=max(noise_windows))
     tagged = request_status(requests, bars, param_sets)
     runs = tagged.where(F.col("status") == "ok").select(*RUN_KEYS).distinct()
-    params = ColumnParams(max_rv_window=max_rv_window, max_noise_window=max_noise_window)
-    run = Backtest(run_bars(runs, bars, param_sets), params, keys=RUN_KEYS)
-    stats = met.performance_stats(run.daily, RUN_KEYS, params)
+    if features is None:
+        features = intraday_features(bars)
+    shared = shared_features(features, noise_windows)
+    regime = run_regime(run_sessions(runs, session_stats(features, params), param_sets), params)
+    strategy = run_strategy(shared, regime, noise_windows, params)
+    stats = met.performance_stats(pnl.daily_pnl(strategy, RUN_KEYS), RUN_KEYS, params)
     ok = F.col("status") == "ok"
     out = tagged.join(stats, RUN_KEYS, "left").withColumns(
         {
@@ -80,10 +156,16 @@ def run_requests(requests: DataFrame, bars: DataFrame, param_sets: DataFrame,
 
 
 def request_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and run every backtest request of the data folder."""
+    """Validate and run every backtest request of the data folder.
+
+    The distinct window lengths come from the parameter table, a small fixed
+    configuration table; the bars never pass through the driver."""
     param_sets = read_table(spark, data_dir, "param_sets")
-    bounds = param_sets.agg(F.max("rv_window"), F.max("noise_window")).first()
-    max_rv, max_nw = int(bounds[0] or 1), int(bounds[1] or 1)
+    sizes = param_sets.agg(F.max("rv_window").alias("rv"), F.collect_set("noise_window").alias("nw")).first()
+    noise_windows = sorted(int(n) for n in (sizes["nw"] or [1]))
+    bars = clean_bars(spark, data_dir, dated=True)
+    features = intraday_features(bars, dated=True).checkpoint(eager=True)
     return run_requests(
-        read_table(spark, data_dir, "backtest_requests"), clean_bars(spark, data_dir), param_sets, max_rv, max_nw
+        read_table(spark, data_dir, "backtest_requests"), bars, param_sets,
+        int(sizes["rv"] or 1), noise_windows, features,
     )
