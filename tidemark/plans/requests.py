@@ -35,6 +35,7 @@ from tidemark.operators import signals as sig
 from tidemark.operators.features import intraday_features, session_window
 from tidemark.params import ColumnParams
 from tidemark.plans.tables import clean_bars, read_table
+from tidemark.session import new_output_dir
 
 RUN_KEYS = ["symbol", "start_date", "end_date", "param_id"]
 PARAM_COLUMNS = ["k_base", "lam", "rv_window", "noise_window", "train_ratio", "max_size", "cost_bps"]
@@ -165,7 +166,10 @@ def request_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
     noise_windows = sorted(int(n) for n in (sizes["nw"] or [1]))
     bars = clean_bars(spark, data_dir, dated=True)
     features = intraday_features(bars, dated=True).checkpoint(eager=True)
-    return run_requests(
+    results = run_requests(
         read_table(spark, data_dir, "backtest_requests"), bars, param_sets,
         int(sizes["rv"] or 1), noise_windows, features,
     )
+    out = new_output_dir(spark, "request_results")
+    results.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -30,6 +30,7 @@ from tidemark.operators.features import SERIES, intraday_features, require_colum
 from tidemark.operators.signals import slot_window
 from tidemark.params import DEFAULT_PARAMS, SWEEP_GRID, StrategyParams
 from tidemark.plans.tables import clean_bars
+from tidemark.session import new_output_dir
 
 METRIC_COLUMNS = [
     "days_with_entry_rate", "avg_pos_size", "net_strategy_return", "avg_trades_per_day",
@@ -228,5 +229,12 @@ def config_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of the 36-point grid for every symbol, read once, in one job."""
-    return sweep_metrics(checkpointed_features(spark, data_dir), SWEEP_GRID)
+    """Every point of the 36-point grid for every symbol, read once, in one job.
+
+    The rows are stored once, written as CSV (one row per symbol and parameter
+    set, no ranking) and returned as read back from the stored table."""
+    out = new_output_dir(spark, "parameter_sweep")
+    sweep_metrics(checkpointed_features(spark, data_dir), SWEEP_GRID).write.mode("errorifexists").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    rows.write.mode("errorifexists").option("header", "true").csv(f"{out}/csv")
+    return rows
