@@ -15,6 +15,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pyspark import cloudpickle
 
+from tidemark import schema
+from tidemark.functions.columns import session_date
 from tidemark.plans.tables import clean_bars
 from tidemark.session import new_output_dir
 from tidemark.streaming import holding, live
@@ -71,19 +73,59 @@ def stream_session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_session_bars(spark, out)
 
 
+class DayContexts:
+    """Per-(symbol, day) contexts of live days, built once and kept in tables.
+
+    A live day's context depends only on the sessions before it, so it is
+    computed the first time the day is seen and read back afterwards: each
+    micro-batch then evaluates only the polled day's bars."""
+
+    def __init__(self, spark: SparkSession, out: str, clean: DataFrame, params=live.LIVE_PARAMS):
+        self.spark, self.clean, self.params = spark, clean, params
+        self.day_path, self.noise_path = f"{out}/context_day", f"{out}/context_noise"
+        _ensure_table(spark, self.day_path, live.DAY_CONTEXT)
+        _ensure_table(spark, self.noise_path, live.NOISE_CONTEXT)
+
+    def for_days(self, days: DataFrame, live_bars: DataFrame, first_days: DataFrame, batch_id: int):
+        """Contexts of ``days`` (``symbol``, ``day``), building the missing ones from
+        the stored history and the live bars known now."""
+        known = self.spark.read.parquet(self.day_path).select("symbol", "day")
+        missing = days.join(known, ["symbol", "day"], "left_anti")
+        if not missing.isEmpty():
+            history = live.seeded_history(self.clean, first_days)
+            day_ctx, noise_ctx = live.day_contexts(history, live_bars, first_days, missing, self.params)
+            live.append_batch(day_ctx, self.day_path, batch_id)
+            live.append_batch(noise_ctx, self.noise_path, batch_id)
+        keys = ["symbol", "day"]
+        day_ctx = live.latest_rows(
+            self.spark.read.parquet(self.day_path).join(days, keys, "left_semi"), keys
+        ).drop("batch_id")
+        noise_ctx = live.latest_rows(
+            self.spark.read.parquet(self.noise_path).join(days, keys, "left_semi"), [*keys, "minute"]
+        ).drop("batch_id")
+        return day_ctx, noise_ctx
+
+
 def run_live_targets(spark: SparkSession, polls: tuple[str, str | None], clean: DataFrame, out: str,
                      files_per_trigger: int = 1) -> None:
-    """Stream polls; after storing each batch's bars, re-run the strategy for the
-    touched symbols over seeded history plus live bars and append their latest
-    targets."""
+    """Stream polls; after storing each batch's bars, evaluate the touched symbols'
+    latest live day over its cached context and append their latest targets."""
     targets = f"{out}/targets"
+    contexts = DayContexts(spark, out, clean)
 
     def evaluate(df: DataFrame, batch_id: int) -> None:
         touched = df.select("symbol").distinct()
         bars = read_session_bars(spark, out, batch_id).join(touched, "symbol", "left_semi")
+        bars = bars.withColumn("day", session_date(F.col("timestamp")))
+        latest = bars.groupBy("symbol").agg(F.max("day").alias("day"))
         first = live.first_polled_days(bars)
-        history = live.seeded_history(clean, first)
-        live.append_batch(live.latest_targets(history, bars, first), targets, batch_id)
+        ctx = contexts.for_days(latest, bars.select(*schema.BAR_COLUMNS), first, batch_id)
+        snap = bars.join(latest, ["symbol", "day"], "left_semi").withColumn("snap", F.lit(batch_id))
+        result = live.evaluate_snapshots(snap.select("symbol", "day", "snap", *schema.BAR_COLUMNS[1:]), *ctx)
+        live.append_batch(
+            result.where(F.col("_t").isNotNull()).select("symbol", "_t.timestamp", "_t.date", "_t.position_ext"),
+            targets, batch_id,
+        )
 
     run_session_bars(spark, polls, out, files_per_trigger, on_batch=evaluate)
 
@@ -98,19 +140,34 @@ def live_target_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_poll_targets(spark: SparkSession, polls: tuple[str, str | None], clean: DataFrame, out: str,
                      files_per_trigger: int = 1) -> None:
-    """Stream polls into a version log and append every poll's target."""
+    """Stream polls into a version log (partitioned by poll day) and append
+    every poll's target, each evaluated over its day's cached context."""
     log_path, targets = f"{out}/poll_log", f"{out}/poll_targets"
     _ensure_table(spark, targets, live.POLL_TARGETS)
+    contexts = DayContexts(spark, out, clean)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        rel = live.relevant_polls(df)
-        live.append_batch(rel, log_path, batch_id)
-        log = spark.read.parquet(log_path).where(F.col("batch_id") <= batch_id).drop("batch_id").distinct()
+        rel = live.relevant_polls(df).withColumn("day", session_date(F.col("polled_at")))
+        live.append_batch(rel, log_path, batch_id, partition_by="day")
+        days = rel.select("symbol", "day").distinct()
+        log = (
+            spark.read.parquet(log_path).join(days, ["symbol", "day"], "left_semi")
+            .where(F.col("batch_id") <= batch_id).drop("batch_id", "day").distinct()
+        )
         evaluate = rel.select("symbol", "poll_id").distinct()
-        versions = log.join(evaluate.select("symbol").distinct(), "symbol", "left_semi")
-        first = live.first_polled_days(versions, at="polled_at")
-        history = live.seeded_history(clean, first)
-        live.append_batch(live.poll_targets(history, versions, first, evaluate), targets, batch_id)
+        # Every live day of the touched symbols so far: a new day's context
+        # needs the final bars of the earlier polled days too.
+        touched_log = (
+            spark.read.parquet(log_path).join(days.select("symbol").distinct(), "symbol", "left_semi")
+            .where(F.col("batch_id") <= batch_id)
+        )
+        first = live.first_polled_days(touched_log, at="polled_at")
+        newest = live.latest_rows(
+            touched_log.select(*schema.BAR_COLUMNS, "polled_at"), ["symbol", "timestamp"], "polled_at"
+        )
+        ctx = contexts.for_days(days, newest.drop("polled_at"), first, batch_id)
+        result = live.poll_targets(None, log, first, evaluate, contexts=ctx)
+        live.append_batch(result, targets, batch_id)
 
     stream = live.read_poll_stream(spark, *polls, files_per_trigger=files_per_trigger)
     query = (

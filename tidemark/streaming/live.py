@@ -65,6 +65,32 @@ INTENTS = T.StructType(
         T.StructField("qty", T.LongType()),
     ]
 )
+_TARGET_BAR = T.StructType(
+    [T.StructField("timestamp", T.TimestampType()), T.StructField("date", T.DateType()),
+     T.StructField("position_ext", T.DoubleType())]
+)
+DAY_CONTEXT = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("_prev_lc", T.DoubleType()),
+        T.StructField("_fb", _TARGET_BAR),
+        T.StructField("k_adaptive", T.DoubleType()),
+        T.StructField("pos_size", T.DoubleType()),
+        T.StructField("vol_zscore", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+NOISE_CONTEXT = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("minute", T.IntegerType()),
+        T.StructField("_sum", T.DoubleType()),
+        T.StructField("_valid", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 HOLDING_STATE = T.StructType(
     [T.StructField("holding", T.LongType()), T.StructField("last_polled_at", T.TimestampType())]
 )
@@ -104,9 +130,12 @@ def session_bars_state(polls: DataFrame) -> DataFrame:
                       F.col("_v.polled_at").alias("polled_at"), "first_seen_at")
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch's rows, tagged with its id."""
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Append a micro-batch's rows, tagged with its id (optionally partitioned)."""
+    writer = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
 def latest_rows(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
@@ -166,25 +195,14 @@ def _poll_index(versions: DataFrame) -> DataFrame:
     )
 
 
-def poll_targets(history: DataFrame, versions: DataFrame, first_days: DataFrame,
-                 evaluate: DataFrame | None = None, params: StrategyParams = LIVE_PARAMS) -> DataFrame:
-    """The strategy's latest target as of every poll, as the live loop would see it.
+def snapshots_from_versions(versions: DataFrame, evaluate: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Expand poll versions into the bars each poll knows.
 
-    ``versions`` are relevant poll rows (see :func:`relevant_polls`) up to the
-    last poll to evaluate; ``evaluate`` (``symbol``, ``poll_id``) limits which
-    polls are evaluated (all when None).  For a poll P on day D the bars are the
-    history, the final bars of earlier polled days, and the newest version of
-    each of D's bars seen at or before P.
-
-    Sessions before D do not depend on P, so they are evaluated once (the
-    *base* run over history plus the newest live bars).  What P changes is day
-    D alone: the day's bars as of P are expanded per poll (each version is
-    valid from its poll to the key's next appearance, an explode over poll
-    indexes rather than a range join), and each snapshot takes from the base
-    run the previous session's last close, the day's regime, and per ordinal
-    the last ``noise_window - 1`` moves before D.
-    """
-    nw = int(params.noise_window)
+    Returns ``(snapshots, polls)``: snapshot rows ``(symbol, day, snap,
+    timestamp, bar values)`` with ``snap`` the poll's index within its symbol
+    and day, and the evaluated polls ``(symbol, day, poll_id, polled_at, snap)``.
+    A version is valid from its poll to the key's next appearance, so the
+    expansion is an explode over poll indexes, not a range join."""
     v = versions.withColumn("day", session_date(F.col("polled_at")))
     polls = _poll_index(v)
     last_idx = polls.groupBy("symbol", "day").agg(F.max("idx").alias("_last"))
@@ -197,53 +215,81 @@ def poll_targets(history: DataFrame, versions: DataFrame, first_days: DataFrame,
     targets = polls
     if evaluate is not None:
         targets = polls.join(evaluate.select("symbol", "poll_id"), ["symbol", "poll_id"], "left_semi")
-    snap = snap.join(targets.select("symbol", "day", F.col("idx").alias("snap")), ["symbol", "day", "snap"],
-                     "left_semi")
-    snap = clean_values(snap).where(F.col("close").isNotNull())
-
-    # Base run: history plus the newest version of every live bar.
-    newest = latest_rows(v.select(*schema.BAR_COLUMNS, "polled_at"), ["symbol", "timestamp"], "polled_at")
-    base_features, base_regime, base_strategy = frozen_run(history, newest.drop("polled_at"), first_days, params)
-    days = polls.select("symbol", "day").distinct()
-
-    # Previous session's last log close, for the first bar of each snapshot.
-    closes = base_features.groupBy("symbol", "date").agg(F.max_by(positive_log(F.col("close")), "timestamp").alias("_lc"))
-    prev_close = _before_each_day(closes, days, ["_lc"]).withColumnRenamed("_lc", "_prev_lc")
-
-    # Latest surviving bar before the day: the target when a snapshot has none.
+    targets = targets.withColumnRenamed("idx", "snap")
+    snap = snap.join(targets.select("symbol", "day", "snap"), ["symbol", "day", "snap"], "left_semi")
+    return snap, targets
+
+
+def day_contexts(history: DataFrame, live: DataFrame, first_days: DataFrame, days: DataFrame,
+                 params: StrategyParams = LIVE_PARAMS) -> tuple[DataFrame, DataFrame]:
+    """What a live day D takes from the sessions before it, per ``(symbol, day)``.
+
+    From one *base* run over history plus the live bars known (split and
+    target frozen on the history): the previous session's last log close, D's
+    regime (which depends only on earlier sessions), the latest surviving bar
+    before D (the target while D has none), and per bar ordinal the sum of the
+    last ``noise_window - 1`` moves before D and whether all are present.
+    Returns ``(day_context, noise_context)``; both are small and can be kept
+    for the rest of the day."""
+    nw = int(params.noise_window)
+    base_features, base_regime, base_strategy = frozen_run(history, live, first_days, params)
+    closes = base_features.groupBy("symbol", "date").agg(
+        F.max_by(positive_log(F.col("close")), "timestamp").alias("_prev_lc")
+    )
+    prev_close = _before_each_day(closes, days, ["_prev_lc"])
     last_bars = base_strategy.groupBy("symbol", "date").agg(
         F.max_by(F.struct("timestamp", "date", "position_ext"), "timestamp").alias("_fb")
     )
     fallback = _before_each_day(last_bars, days, ["_fb"])
+    regime = base_regime.select("symbol", F.col("date").alias("day"), "k_adaptive", "pos_size", "vol_zscore")
+    day_ctx = (
+        days.select("symbol", "day").join(prev_close, ["symbol", "day"], "left")
+        .join(fallback, ["symbol", "day"], "left").join(regime, ["symbol", "day"], "left")
+    )
+    if nw > 1:
+        max_minute = base_features.groupBy("symbol").agg(F.max("minute").alias("_m")).join(
+            days.select("symbol", "day"), "symbol"
+        )
+        noise_ctx = _noise_context(base_features, max_minute, nw)
+    else:
+        noise_ctx = days.select("symbol", "day").withColumns(
+            {"minute": F.lit(None).cast("int"), "_sum": F.lit(0.0), "_valid": F.lit(True)}
+        ).where(F.lit(False))
+    return day_ctx, noise_ctx
 
-    # Snapshot features.
+
+def evaluate_snapshots(snap: DataFrame, day_ctx: DataFrame, noise_ctx: DataFrame,
+                       params: StrategyParams = LIVE_PARAMS) -> DataFrame:
+    """The latest target of every snapshot of a live day, given the day's context.
+
+    Each snapshot (the bars of ``(symbol, day, snap)``) is run through the
+    session features, noise average, warm-up filter, signals and position on
+    its own; when none of its bars survives, the latest surviving bar before
+    the day stands.  Returns ``(symbol, day, snap, _t)`` with ``_t`` the
+    ``(timestamp, date, position_ext)`` of the target bar."""
+    nw = int(params.noise_window)
+    snap = clean_values(snap).where(F.col("close").isNotNull())
     sw = Window.partitionBy("symbol", "day", "snap").orderBy("timestamp")
-    lc = positive_log(F.col("close"))
-    s = snap.join(prev_close, ["symbol", "day"], "left").withColumns(
+    s = snap.join(day_ctx, ["symbol", "day"], "left").withColumns(
         {
             "minute": F.row_number().over(sw),
             "time": clock_time(F.col("timestamp")),
             "open_price": F.first("open", ignorenulls=True).over(
                 sw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             ),
-            "_lc": lc,
+            "_lc": positive_log(F.col("close")),
         }
     )
     s = s.withColumn(
         "ret", F.col("_lc") - F.when(F.col("minute") == 1, F.col("_prev_lc")).otherwise(F.lag("_lc").over(sw))
     ).withColumn("move_from_open", F.abs(F.try_divide(F.col("close"), F.col("open_price")) - 1.0))
-
-    # Noise: this snapshot's move plus the last nw - 1 moves before the day.
     if nw > 1:
-        max_minute = s.groupBy("symbol", "day").agg(F.max("minute").alias("_m"))
-        ctx = _noise_context(base_features, max_minute, nw)
-        s = s.join(ctx, ["symbol", "day", "minute"], "left")
+        s = s.join(noise_ctx, ["symbol", "day", "minute"], "left")
         avg = F.when(F.col("_valid") & F.col("move_from_open").isNotNull(),
                      (F.col("_sum") + F.col("move_from_open")) / F.lit(float(nw)))
     else:
         avg = F.col("move_from_open")
-    regime = base_regime.select("symbol", F.col("date").alias("day"), "k_adaptive", "pos_size", "vol_zscore")
-    s = s.withColumn("avg_move_ext", avg).join(regime, ["symbol", "day"], "left")
+    s = s.withColumn("avg_move_ext", avg)
     width = F.col("k_adaptive") * F.col("avg_move_ext")
     s = s.where(F.col("avg_move_ext").isNotNull() & F.col("k_adaptive").isNotNull()).withColumns(
         {"upper_ext": F.col("open_price") * (1 + width), "lower_ext": F.col("open_price") * (1 - width)}
@@ -258,18 +304,40 @@ def poll_targets(history: DataFrame, versions: DataFrame, first_days: DataFrame,
     t = F.col("time")
     flat = t >= F.lit(params.flatten_time) if params.stay_flat_after_close else t == F.lit(params.flatten_time)
     s = s.withColumn("position_ext", F.when(flat, F.lit(0.0)).otherwise(F.col("held")) * F.col("pos_size"))
-    s = s.withColumn("date", F.col("day"))
-    in_day = s.groupBy("symbol", "day", "snap").agg(
-        F.max_by(F.struct("timestamp", "date", "position_ext"), "timestamp").alias("_t")
+    in_day = s.withColumn("date", F.col("day")).groupBy("symbol", "day", "snap").agg(
+        F.max_by(F.struct("timestamp", "date", "position_ext"), "timestamp").alias("_in")
     )
-
-    out = (
-        targets.withColumnRenamed("idx", "snap")
-        .join(in_day, ["symbol", "day", "snap"], "left")
-        .join(fallback, ["symbol", "day"], "left")
-        .withColumn("_t", F.coalesce("_t", "_fb"))
-        .where(F.col("_t").isNotNull())
+    keys = snap.select("symbol", "day", "snap").distinct()
+    return (
+        keys.join(in_day, ["symbol", "day", "snap"], "left")
+        .join(day_ctx.select("symbol", "day", "_fb"), ["symbol", "day"], "left")
+        .select("symbol", "day", "snap", F.coalesce("_in", "_fb").alias("_t"))
     )
+
+
+def poll_targets(history: DataFrame, versions: DataFrame, first_days: DataFrame,
+                 evaluate: DataFrame | None = None, params: StrategyParams = LIVE_PARAMS,
+                 contexts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The strategy's latest target as of every poll, as the live loop would see it.
+
+    ``versions`` are relevant poll rows (see :func:`relevant_polls`) up to the
+    last poll to evaluate; ``evaluate`` (``symbol``, ``poll_id``) limits which
+    polls are evaluated (all when None).  For a poll P on day D the bars are the
+    history, the final bars of earlier polled days, and the newest version of
+    each of D's bars seen at or before P.
+
+    Sessions before D do not depend on P, so they enter once, through
+    :func:`day_contexts` (pass ``contexts`` to reuse ones already built); what
+    P changes is day D alone, evaluated per snapshot.  Polls whose snapshot
+    and history give no surviving bar have no row.
+    """
+    snap, polls = snapshots_from_versions(versions, evaluate)
+    if contexts is None:
+        newest = latest_rows(versions.select(*schema.BAR_COLUMNS, "polled_at"), ["symbol", "timestamp"], "polled_at")
+        days = polls.select("symbol", "day").distinct()
+        contexts = day_contexts(history, newest.drop("polled_at"), first_days, days, params)
+    targets = evaluate_snapshots(snap, *contexts, params)
+    out = polls.join(targets, ["symbol", "day", "snap"], "left").where(F.col("_t").isNotNull())
     return out.select("symbol", "poll_id", "polled_at", "day", "_t.timestamp", "_t.date", "_t.position_ext")
 
 
