@@ -168,11 +168,14 @@ def live_clean(bars: DataFrame) -> DataFrame:
 
 
 def frozen_run(history: DataFrame, live: DataFrame, first_days: DataFrame,
-               params: StrategyParams = LIVE_PARAMS):
+               params: StrategyParams = LIVE_PARAMS, materialize: bool = False):
     """Features, regime and strategy over history plus live bars, the split
-    and target fitted on the history alone (live sessions are test)."""
+    and target fitted on the history alone (live sessions are test).  With
+    ``materialize`` the features are checkpointed once for the branches."""
     bars = history.unionByName(live_clean(live))
     features = feat.intraday_features(bars)
+    if materialize:
+        features = features.checkpoint(eager=True)
     regime = reg.daily_regime(features, params=params, eligible_before=first_days)
     strategy = pnl.strategy_bars(features, params=params, daily=regime)
     return features, regime, strategy
@@ -232,7 +235,7 @@ def day_contexts(history: DataFrame, live: DataFrame, first_days: DataFrame, day
     Returns ``(day_context, noise_context)``; both are small and can be kept
     for the rest of the day."""
     nw = int(params.noise_window)
-    base_features, base_regime, base_strategy = frozen_run(history, live, first_days, params)
+    base_features, base_regime, base_strategy = frozen_run(history, live, first_days, params, materialize=True)
     closes = base_features.groupBy("symbol", "date").agg(
         F.max_by(positive_log(F.col("close")), "timestamp").alias("_prev_lc")
     )
