@@ -23,9 +23,6 @@ from tidemark.schema import BAR_COLUMNS
 
 log = logging.getLogger(__name__)
 
-KEY = ["symbol", "timestamp"]
-
-
 class Backtest:
     """The stages of one strategy run over a bars frame, built lazily and shared.
 

@@ -59,18 +59,16 @@ def standardize_bars(raw: DataFrame, day_column: str | None = None) -> DataFrame
     )
 
 
-def _instant(value) -> F.Column:
+def utc_instant(value) -> F.Column:
+    """A UTC instant from ``'YYYY-MM-DD HH:MM:SS'`` text or an aware datetime,
+    whatever the session time zone (columns pass through)."""
     if isinstance(value, F.Column):
         return value
     if isinstance(value, dt.datetime):
         value = value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(f"{value}+00:00"), "yyyy-MM-dd HH:mm:ss.SSSSSSXXX") if "." in str(value) \
-        else F.to_timestamp(F.lit(f"{value}+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
-
-
-def utc_instant(text: str) -> F.Column:
-    """A literal UTC instant from ``'YYYY-MM-DD HH:MM:SS'`` text, whatever the session zone."""
-    return _instant(text)
+    text = str(value)
+    fmt = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX" if "." in text else "yyyy-MM-dd HH:mm:ssXXX"
+    return F.to_timestamp(F.lit(f"{text}+00:00"), fmt)
 
 
 def bars_in_range(bars: DataFrame, start, end, symbols: list[str] | None = None) -> DataFrame:
@@ -80,7 +78,7 @@ def bars_in_range(bars: DataFrame, start, end, symbols: list[str] | None = None)
     or timestamp columns.  Expressed as a plain filter, so it reaches the
     Parquet scan as pushed filters.
     """
-    cond = F.col("timestamp").between(_instant(start), _instant(end))
+    cond = F.col("timestamp").between(utc_instant(start), utc_instant(end))
     if symbols is not None:
         cond = cond & F.col("symbol").isin(list(symbols))
     return bars.where(cond)

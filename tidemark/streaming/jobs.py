@@ -45,9 +45,10 @@ def run_session_bars(spark: SparkSession, polls: tuple[str, str | None], out: st
     state = live.session_bars_state(stream)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        live.append_batch(df, store, batch_id)
+        dated = df.withColumn("day", session_date(F.col("timestamp")))
+        live.append_batch(dated, store, batch_id, partition_by="day")
         if on_batch is not None:
-            on_batch(df, batch_id)
+            on_batch(dated, batch_id)
 
     query = (
         state.writeStream.outputMode("update")
@@ -59,11 +60,17 @@ def run_session_bars(spark: SparkSession, polls: tuple[str, str | None], out: st
     query.awaitTermination()
 
 
-def read_session_bars(spark: SparkSession, out: str, upto_batch: int | None = None) -> DataFrame:
+def read_session_bars(spark: SparkSession, out: str, upto_batch: int | None = None,
+                      days: DataFrame | None = None) -> DataFrame:
+    """The stored session bars (newest state per key) as of a batch, optionally
+    only for some ``(symbol, day)`` pairs; the store is partitioned by day, so
+    a batch reads only the days it needs."""
     rows = spark.read.parquet(f"{out}/session_bars")
     if upto_batch is not None:
         rows = rows.where(F.col("batch_id") <= upto_batch)
-    return live.latest_rows(rows, ["symbol", "timestamp"]).select(*live.SESSION_BARS_COLUMNS)
+    if days is not None:
+        rows = rows.join(days, ["symbol", "day"], "left_semi")
+    return live.latest_rows(rows.drop("day"), ["symbol", "timestamp"]).select(*live.SESSION_BARS_COLUMNS)
 
 
 def stream_session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +121,16 @@ def run_live_targets(spark: SparkSession, polls: tuple[str, str | None], clean:
     contexts = DayContexts(spark, out, clean)
 
     def evaluate(df: DataFrame, batch_id: int) -> None:
-        touched = df.select("symbol").distinct()
-        bars = read_session_bars(spark, out, batch_id).join(touched, "symbol", "left_semi")
-        bars = bars.withColumn("day", session_date(F.col("timestamp")))
-        latest = bars.groupBy("symbol").agg(F.max("day").alias("day"))
-        first = live.first_polled_days(bars)
-        ctx = contexts.for_days(latest, bars.select(*schema.BAR_COLUMNS), first, batch_id)
-        snap = bars.join(latest, ["symbol", "day"], "left_semi").withColumn("snap", F.lit(batch_id))
+        # Each touched symbol's latest live day: the day a new target can come from.
+        latest = df.groupBy("symbol").agg(F.max("day").alias("day"))
+        day_bars = read_session_bars(spark, out, batch_id, latest).withColumn(
+            "day", session_date(F.col("timestamp"))
+        )
+        # Every live bar of the touched symbols, needed only to build a new day's context.
+        all_bars = read_session_bars(spark, out, batch_id).join(latest.select("symbol"), "symbol", "left_semi")
+        first = live.first_polled_days(all_bars)
+        ctx = contexts.for_days(latest, all_bars.select(*schema.BAR_COLUMNS), first, batch_id)
+        snap = day_bars.withColumn("snap", F.lit(batch_id))
         result = live.evaluate_snapshots(snap.select("symbol", "day", "snap", *schema.BAR_COLUMNS[1:]), *ctx)
         live.append_batch(
             result.where(F.col("_t").isNotNull()).select("symbol", "_t.timestamp", "_t.date", "_t.position_ext"),
