@@ -54,3 +54,21 @@ def test_sweep_rows_equal_single_configurations(spark, odd_dir):
                     assert s[name] == pytest.approx(value, rel=1e-12, abs=1e-15), name
                 else:
                     assert s[name] == value, name
+
+
+def test_selection_picks_the_best_training_row(spark, odd_dir):
+    from tidemark.plans.sweep import select_by_training
+
+    features = intraday_features(clean_bars(spark, odd_dir))
+    grid = [(1.8, 10, 0.6, 0.5), (2.2, 20, 0.7, 1.0), (2.0, 15, 0.7, 1.0)]
+    rows = sweep_metrics(features, grid).collect()
+    chosen = {r.symbol: r for r in select_by_training(sweep_metrics(features, grid)).collect()}
+    for sym in {r.symbol for r in rows}:
+        mine = [r for r in rows if r.symbol == sym]
+        scored = [r for r in mine if r.train_mean_daily_pnl is not None]
+        best = max(scored, key=lambda r: (r.train_mean_daily_pnl, -r.k_base, -r.noise_window)) if scored else \
+            min(mine, key=lambda r: (r.k_base, r.noise_window, r.train_ratio, r.cost_bps))
+        got = chosen[sym]
+        assert (got.k_base, got.noise_window, got.train_ratio, got.cost_bps) == (
+            best.k_base, best.noise_window, best.train_ratio, best.cost_bps)
+        assert got.test_mean_daily_pnl == best.test_mean_daily_pnl

@@ -238,3 +238,27 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{out}/rows")
     rows.write.mode("errorifexists").option("header", "true").csv(f"{out}/csv")
     return rows
+
+
+SELECTION_COLUMNS = [
+    "k_base", "noise_window", "train_ratio", "cost_bps", "train_mean_daily_pnl", "train_win_rate",
+    "test_mean_daily_pnl", "test_win_rate", "test_worst_day", "test_best_day", "net_strategy_return",
+]
+
+
+def select_by_training(metrics: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Per series, the grid point with the highest training mean daily P&L
+    (ties to the smaller parameters), with how it then did on the test days.
+
+    The ranking is over each series' grid rows only (a few dozen), so the
+    window holds no more than the grid."""
+    keys = list(keys)
+    order = [F.col("train_mean_daily_pnl").desc_nulls_last(), *[F.col(c).asc() for c in GRID_COLUMNS]]
+    ranked = metrics.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).select(*keys, *SELECTION_COLUMNS)
+
+
+def sweep_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configuration a sweep would pick per symbol from its training days,
+    and its out-of-sample (test) performance."""
+    return select_by_training(sweep_metrics(checkpointed_features(spark, data_dir), SWEEP_GRID))
