@@ -155,3 +155,20 @@ def test_head_tail_small_symbols(spark):
     ab = [(r.end, r.rank, r.timestamp) for r in out if r.symbol == "AB"]
     assert len(ab) == 10 and sum(1 for r in out if r.symbol == "CD") == 2
     assert min(t for e, k, t in ab if e == "tail" and k == 1) == max(t for e, k, t in ab)
+
+
+def test_raw_csv_files_keep_line_numbers(spark, scratch):
+    # Two small export files made up for the test: one with a byte-order mark
+    # and Windows line ends, one with a repeated header and a bad line.
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    header = csv_bars.HEADER
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write("\ufeff" + header + "\r\n" + "AB,2025-03-03 14:30:00Z,1,1,1,1,10,1,1\r\n")
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
+        f.write(header + "\n" + "ab,2025-03-03 14:31:00Z,2,2,2,2,20,2,2\n" + header + "\n" + "AB,bad,1,1,1,1,1,1,1\n")
+    parsed = csv_bars.parse_csv_lines(csv_bars.read_csv_text(spark, folder))
+    good = sorted((os.path.basename(r.file_name), r.line_no, r.symbol, r.close) for r in csv_bars.good_bars(parsed).collect())
+    bad = sorted((os.path.basename(r.file_name), r.line_no) for r in csv_bars.bad_lines(parsed).collect())
+    assert good == [("a.csv", 2, "AB", 1.0), ("b.csv", 2, "AB", 2.0)]
+    assert bad == [("b.csv", 4)]

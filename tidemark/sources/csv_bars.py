@@ -33,7 +33,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
     ``wholetext`` keeps each file in one row so line numbers are exact; a
     bar export is bounded by its date range, so a file is a modest unit."""
-    text = spark.read.option("wholetext", "true").text(path)
+    text = spark.read.text(path, wholetext=True)
     lines = text.select(
         F.input_file_name().alias("file_name"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
