@@ -72,3 +72,25 @@ def test_selection_picks_the_best_training_row(spark, odd_dir):
         assert (got.k_base, got.noise_window, got.train_ratio, got.cost_bps) == (
             best.k_base, best.noise_window, best.train_ratio, best.cost_bps)
         assert got.test_mean_daily_pnl == best.test_mean_daily_pnl
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    from tidemark.plans.ingest import ingest_csv_lines
+    from tidemark.sources.csv_bars import read_csv_lines
+
+    def snapshot():
+        feats = intraday_features(clean_bars(spark, odd_dir)).select(
+            "symbol", F.unix_micros("timestamp").alias("us"), "date", "time", "minute", "ret"
+        )
+        lines = read_csv_lines(spark, os.path.join(odd_dir, "bar_csv_lines.parquet"))
+        good = ingest_csv_lines(spark, lines).select("file_name", "line_no", F.unix_micros("timestamp").alias("us"))
+        return sorted(tuple(r) for r in feats.collect()), sorted(tuple(r) for r in good.collect())
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    utc = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        pacific = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert utc == pacific
