@@ -172,3 +172,29 @@ def test_raw_csv_files_keep_line_numbers(spark, scratch):
     bad = sorted((os.path.basename(r.file_name), r.line_no) for r in csv_bars.bad_lines(parsed).collect())
     assert good == [("a.csv", 2, "AB", 1.0), ("b.csv", 2, "AB", 2.0)]
     assert bad == [("b.csv", 4)]
+
+
+def test_number_fields_follow_the_grammar(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pattern = re.compile(r"[+-]?\d+(\.\d*)?([eE][+-]?\d+)?")
+    texts = st.text(alphabet="0123456789+-.eEnaNx ", min_size=0, max_size=8)
+
+    @settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(texts, min_size=200, max_size=200))
+    def check(samples):
+        samples = [s.strip() for s in samples] + ["nan", "NaN", "", "1.", "+2", "1e5", ".5", "1e", "--1"]
+        lines = [("f.csv", i + 1, f"AB,2025-03-03 14:30:00Z,1,1,1,1,1,1,{s}") for i, s in enumerate(samples)]
+        parsed = csv_bars.parse_csv_lines(spark.createDataFrame(lines, schema.CSV_LINES))
+        good = {r.line_no: r.vwap for r in csv_bars.good_bars(parsed).collect()}
+        for i, s in enumerate(samples, start=1):
+            is_null = s == "" or s.lower() == "nan"
+            ok = is_null or pattern.fullmatch(s) is not None
+            assert (i in good) == ok, s
+            if ok:
+                assert good[i] == (None if is_null else float(s)), s
+
+    check()
