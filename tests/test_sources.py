@@ -174,6 +174,35 @@ def test_raw_csv_files_keep_line_numbers(spark, scratch):
     assert bad == [("b.csv", 4)]
 
 
+def test_raw_csv_line_numbers_hold_across_file_splits(spark, scratch):
+    # Export files made up for the test, read in splits of a few hundred bytes
+    # so each file spans many tasks; lines vary in length, some end in \r\n
+    # and some are blank.
+    folder = os.path.join(scratch, "split_exports")
+    os.makedirs(folder)
+    want = []
+    for name, count in (("big.csv", 700), ("small.csv", 3)):
+        lines = [csv_bars.HEADER] + [
+            ("" if i % 37 == 0 else f"AB,2025-03-03 14:{i % 60:02d}:00Z,{i},{i},{i},{i},{i * 7},1,{i}.5")
+            + ("\r" if i % 5 == 0 else "")
+            for i in range(1, count + 1)
+        ]
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+        want += [(name, i + 1, text) for i, text in enumerate(lines)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        splits = spark.read.text(folder).select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
+        got = sorted(
+            (os.path.basename(r.file_name), r.line_no, r.line) for r in csv_bars.read_csv_text(spark, folder).collect()
+        )
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert splits > 20
+    assert got == sorted(want)
+
+
 def test_number_fields_follow_the_grammar(spark):
     import re
 

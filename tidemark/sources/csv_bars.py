@@ -9,7 +9,7 @@ narrow, shuffle-free projection; bad lines are kept aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schema
@@ -31,14 +31,29 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV files as lines with their file name and 1-based line number.
 
-    ``wholetext`` keeps each file in one row so line numbers are exact; a
-    bar export is bounded by its date range, so a file is a modest unit."""
-    text = spark.read.text(path, wholetext=True)
-    lines = text.select(
-        F.input_file_name().alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
+    Files are read in splits like any text input, so a large file is spread
+    over many tasks.  A line's number is the count of lines in the earlier
+    splits of its file plus its place in its own split.  The place comes from
+    the scan order: ``monotonically_increasing_id`` rises by one per row within
+    a task, and a split's rows are read in one run, so the place is the row's id
+    minus the split's first id.  The per-split counts are one row per split,
+    joined back on (file, split start).  Only ``\\n`` ends a line, as in the
+    lines table; a trailing ``\\r`` is left for the parser.  Compressed files
+    that cannot be split are read one per task."""
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    splits = raw.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    lines = raw.join(splits, ["file_name", "_block"])
+    line_no = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
+    return lines.select("file_name", line_no.cast("int").alias("line_no"), "line")
 
 
 def _number(field: Column) -> tuple[Column, Column]:
