@@ -203,6 +203,25 @@ def test_raw_csv_line_numbers_hold_across_file_splits(spark, scratch):
     assert got == sorted(want)
 
 
+def test_raw_csv_line_numbers_of_compressed_files(spark, scratch):
+    # A gzip export made up for the test: it cannot be split, so it is read
+    # whole by one task and still numbered from 1.
+    import gzip
+
+    folder = os.path.join(scratch, "gz_exports")
+    os.makedirs(folder)
+    lines = [csv_bars.HEADER] + [f"AB,2025-03-03 14:{i:02d}:00Z,{i},{i},{i},{i},{i},1,{i}" for i in range(50)]
+    with gzip.open(os.path.join(folder, "day.csv.gz"), "wt", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        got = sorted((r.line_no, r.line) for r in csv_bars.read_csv_text(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, text) for i, text in enumerate(lines)]
+
+
 def test_number_fields_follow_the_grammar(spark):
     import re
 
