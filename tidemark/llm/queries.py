@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, ngram_join, source_mix, token_codec, token_counts
+from tidemark.llm import (
+    exact_dedup,
+    ngram_join,
+    quality_classifier,
+    source_mix,
+    token_codec,
+    token_counts,
+    toxicity,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +59,15 @@ def exact_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFra
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of each document."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality_classifier.score_quality(docs, labels)
+
+
+def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.score_toxicity(docs, labels)
