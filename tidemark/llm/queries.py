@@ -11,6 +11,7 @@ from tidemark.llm import (
     exact_dedup,
     ngram_join,
     quality_classifier,
+    quality_rules,
     source_mix,
     token_codec,
     token_counts,
@@ -71,3 +72,8 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return toxicity.score_toxicity(docs, labels)
+
+
+def quality_rules_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it is kept."""
+    return quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
