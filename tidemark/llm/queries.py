@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     exact_dedup,
+    main_text,
     ngram_join,
+    pii_surrogates,
     quality_classifier,
     quality_rules,
     source_mix,
@@ -77,3 +79,14 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document and whether it is kept."""
     return quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def surrogates_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal data replaced by made-up data of the same kind."""
+    secret = os.environ.get("SURROGATE_SECRET", "not secret: for trial runs")
+    return pii_surrogates.replace_personal_data(read_table(spark, data_dir, "documents"), secret)
