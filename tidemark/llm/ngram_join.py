@@ -3,8 +3,8 @@
 A grouped prefix join.  Every set is sorted by one common order, rare shingles
 first.  Sets that are similar enough share a shingle in their prefixes, the first
 quarter or so of each.  Documents with the same prefix and size form one group,
-so that only groups are joined; pairs of groups that size or position rule out are
-dropped, and the others are expanded to their members and verified.
+so that only groups are joined; pairs of groups that can't be similar are
+dropped by size and by how much their prefixes share, and the others are expanded to their members and verified.
 
 Copies of copies need no comparison of all pairs.  First each group is compared
 with its neighbour in every list of groups that share a shingle, which already
@@ -14,7 +14,7 @@ is compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -103,43 +103,53 @@ def _hash_of(keys: np.ndarray, seed: int) -> int:
     return int(np.add.reduce(spread, dtype=np.uint64).view(np.int64))
 
 
-def _described(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
-    """For each document its set's size, two hashes of the whole set, its group and its prefix."""
+def _prefix_size(n: int, percent: int) -> int:
+    """A set similar to one of n shingles holds at least one of so many of them, whichever they are."""
+    return n + (-percent * n // 100) + 1 if n else 0
+
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _of_sets(docs: DataFrame, width: int, order, describe: Callable[[np.ndarray], tuple], columns: pa.Schema) -> DataFrame:
+    """The key of each document and what ``describe`` returns for its set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                rows, prefixes = [], []
-                for keys in _sets(part, width, order.value):
-                    n = len(keys)
-                    prefix = keys[: n + (-percent * n // 100) + 1] if n else keys
-                    rows.append((n, _hash_of(keys, 1), _hash_of(keys, 2), _hash_of(prefix, 3 + n)))
-                    prefixes.append(prefix)
-                columns = np.array(rows, dtype=np.int64).T
-                offsets = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
+                found = zip(*map(describe, _sets(part, width, order.value)))
+                ids = batch.column(0).slice(part.first, len(part))
                 yield pa.record_batch(
-                    [
-                        batch.column(0).slice(part.first, len(part)),
-                        *map(pa.array, columns),
-                        pa.ListArray.from_arrays(offsets, np.concatenate(prefixes)),
-                    ],
-                    names=["id", "n", "set_a", "set_b", "group", "prefix"],
+                    [ids, *(pa.array(values, field.type) for values, field in zip(found, columns))],
+                    names=["id", *columns.names],
                 )
 
-    schema = "id bigint, n bigint, set_a bigint, set_b bigint, group bigint, prefix array<bigint>"
-    return map_batches(docs, describe, schema)
+    schema = ", ".join(["id bigint", *(f"{field.name} {_SQL_TYPES[field.type]}" for field in columns)])
+    return map_batches(docs, run, schema)
 
 
-def _stored_sets(docs: DataFrame, width: int, order) -> DataFrame:
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(1)):
-                keys = [keys.tobytes() for keys in _sets(part, width, order.value)]
-                yield pa.record_batch(
-                    [batch.column(0).slice(part.first, len(part)), pa.array(keys, pa.binary())], names=["id", "keys"]
-                )
+_SQL_TYPES = {pa.int64(): "bigint", pa.binary(): "binary", pa.list_(pa.int64()): "array<bigint>"}
+
+
+def _described(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
+    """For each document its set's size, two hashes of the whole set, and the hash of its prefix and size."""
+
+    def describe(keys: np.ndarray) -> tuple:
+        n = len(keys)
+        return n, _hash_of(keys, 1), _hash_of(keys, 2), _hash_of(keys[: _prefix_size(n, percent)], 3 + n)
+
+    return _of_sets(docs, width, order, describe, pa.schema([(c, pa.int64()) for c in ("n", "set_a", "set_b", "group")]))
+
 
-    return map_batches(docs, store, "id bigint, keys binary")
+def _prefixes(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
+    def describe(keys: np.ndarray) -> tuple:
+        return len(keys), keys[: _prefix_size(len(keys), percent)]
+
+    return _of_sets(docs, width, order, describe, pa.schema([("n", pa.int64()), ("prefix", pa.list_(pa.int64()))]))
+
+
+def _sets_of(docs: DataFrame, pairs: DataFrame, width: int, order) -> DataFrame:
+    """The sets of the documents that occur in the pairs."""
+    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
+    chosen = docs.join(ids, "id", "left_semi").dropDuplicates(["id"])
+    return written(_of_sets(chosen, width, order, lambda keys: (keys.tobytes(),), pa.schema([("keys", pa.binary())])), "sets")
 
 
 def _enough(overlap: Column, n: Column, m: Column, percent: int) -> Column:
@@ -185,29 +195,23 @@ def near_duplicates(
     order = spark.sparkContext.broadcast(_frequency_order(docs, width))
     described = written(_described(docs, width, percent, order), "shingle-sets")
 
-    # Equal sets are one member, named by its smallest key; equal prefixes and sizes are one group.
-    with_words = described.where("n > 0")
-    members = with_words.groupBy("set_a", "set_b", "n", "group").agg(F.min("id").alias("member"))
-    members = written(members, "set-members")
-    groups = members.groupBy("group", "n").agg(F.min("member").alias("first"), F.count("*").alias("size"))
-
-    shared = written(_shared_shingles(described, groups), "shared-shingles")
-    inside = members.join(groups.where("size > 1").select("group", "first"), "group")
-    inside = inside.where("member != first").select(F.col("first").alias("a"), F.col("member").alias("b"))
-    neighbours = shared.where(
-        F.col("before").isNotNull() & _possible(F.col("n"), F.col("at"), F.col("before.n"), F.col("before.at"), percent)
-    ).select(F.least("first", "before.first").alias("a"), F.greatest("first", "before.first").alias("b"))
-
-    needed = shared.select("group").union(groups.where("size > 1").select("group")).distinct()
-    needed = members.join(needed, "group", "left_semi").select(F.col("member").alias("id"))
-    sets = written(_stored_sets(docs.join(needed, "id", "left_semi").dropDuplicates(["id"]), width, order), "verified-sets")
-
-    links = written(_verified(inside.union(neighbours).distinct(), sets, percent), "near-links")
+    # Equal sets are one member, named by its smallest key; equal prefixes and
+    # sizes are one group, named by its first member.
+    members = described.where("n > 0").groupBy("set_a", "set_b", "n", "group").agg(F.min("id").alias("member"))
+    groups = members.groupBy("group", "n").agg(F.min("member").alias("first"))
+    members = written(members.join(groups, ["group", "n"]), "set-members")
+    firsts = members.where("member = first").select(F.col("first").alias("id"))
+    prefixes = _prefixes(docs, width, percent, order).join(firsts, "id", "left_semi").dropDuplicates(["id"])
+    shared = written(_shared_shingles(prefixes), "shared-shingles")
+
+    inside = members.where("member != first").select(F.col("first").alias("a"), F.col("member").alias("b"))
+    pairs = written(inside.union(_neighbours(shared, percent)).distinct(), "near-pairs")
+    links = written(_verified(pairs, _sets_of(docs, pairs, width, order), percent), "near-links")
     joined = connected_components(links)
-    rest = _between_components(shared, members, joined, percent)
-    more = written(_verified(rest, sets, percent), "near-links")
-    if not more.isEmpty():
-        joined = connected_components(links.union(more))
+    rest = written(_between_components(shared, members, joined, percent), "near-pairs")
+    if not rest.isEmpty():
+        more = _verified(rest, _sets_of(docs, rest, width, order), percent)
+        joined = connected_components(written(links.union(more), "near-links"))
 
     component = F.coalesce("component", "member")
     of_set = members.join(joined, F.col("member") == F.col("node"), "left").select("set_a", "set_b", "n", component.alias("of"))
@@ -217,41 +221,54 @@ def near_duplicates(
     )
 
 
-def _shared_shingles(described: DataFrame, groups: DataFrame) -> DataFrame:
-    """The prefix shingles that several groups have: shingle, group, its size and the shingle's place.
+def _shared_shingles(prefixes: DataFrame) -> DataFrame:
+    """The prefix shingles that several groups have: shingle, first member of the group and its set's size.
 
     ``before`` is the group before in the shingle's list, ordered by size.
     """
-    firsts = described.join(groups.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    places = firsts.select(
-        "group", F.col("n").cast("int").alias("n"), F.col("id").alias("first"), F.posexplode("prefix").alias("at", "shingle")
-    )
+    places = prefixes.select(F.explode("prefix").alias("shingle"), F.col("id").alias("first"), F.col("n").cast("int").alias("n"))
     in_list = Window.partitionBy("shingle").orderBy("n", "first")
-    before = F.lag(F.struct("first", "n", "at")).over(in_list)
+    before = F.lag(F.struct("first", "n")).over(in_list)
     return places.withColumn("before", before).withColumn("after", F.lead("first").over(in_list)).where(
         "before is not null or after is not null"
     ).drop("after")
 
 
-def _possible(n: Column, at: Column, m: Column, other_at: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be similar if this is the first shingle they share."""
-    return _enough(F.least(n - at, m - other_at), n, m, percent)
+def _possible(shared: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of n and m shingles whose prefixes share so many can be similar.
+
+    Up to where the first of the two prefixes ends, all shared shingles are known;
+    behind it at most the rest of that set is shared.
+    """
+    rest = F.greatest(*(F.ceil(F.lit(percent) * size / 100) - 1 for size in (n, m)))
+    return _enough(F.least(shared + rest, n, m), n, m, percent)
+
+
+def _neighbours(shared: DataFrame, percent: int) -> DataFrame:
+    """Groups that follow each other in so many lists that they may be similar."""
+    pairs = shared.where("before is not null").groupBy(
+        F.col("before.first").alias("a"), F.col("first").alias("b"), F.col("before.n").alias("n"), F.col("n").alias("m")
+    )
+    return pairs.agg(F.count("*").alias("lists")).where(
+        _possible(F.col("lists"), F.col("n"), F.col("m"), percent)
+    ).select("a", "b")
 
 
 def _between_components(shared: DataFrame, members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """Pairs of members that may be similar but lie in different components."""
     placed = members.join(joined, F.col("member") == F.col("node"), "left").select(
-        "group", "member", F.coalesce("component", "member").alias("component")
+        "first", "member", F.coalesce("component", "member").alias("component")
     )
-    parts = shared.select("shingle", "group", "n", "at").join(placed.select("group", "component").distinct(), "group")
+    parts = shared.select("shingle", "first", "n").join(placed.select("first", "component").distinct(), "first")
     open_ = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     parts = parts.join(open_.where("low < high").select("shingle"), "shingle", "left_semi")
-    x, y = (parts.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("group", "n", "at", "component"))) for s in "xy")
-    pairs = x.join(y, "shingle").where(
-        (F.col("component_x") < F.col("component_y"))
-        & _possible(F.col("n_x"), F.col("at_x"), F.col("n_y"), F.col("at_y"), percent)
-    )
-    pairs = pairs.select("group_x", "component_x", "group_y", "component_y").distinct()
-    a, b = (placed.select(*(F.col(c).alias(f"{c}_{s}") for c in ("group", "component", "member"))) for s in "xy")
-    expanded = pairs.join(a, ["group_x", "component_x"]).join(b, ["group_y", "component_y"])
-    return expanded.select(F.col("member_x").alias("a"), F.col("member_y").alias("b")).distinct()
+    x, y = (parts.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("first", "n", "component"))) for s in "xy")
+    n, m = F.col("n_x"), F.col("n_y")
+    pairs = x.join(y, "shingle").where((F.col("component_x") < F.col("component_y")) & _enough(F.least(n, m), n, m, percent))
+    both = ["first_x", "component_x", "first_y", "component_y"]
+    pairs = pairs.groupBy(*both, "n_x", "n_y").agg(F.count("*").alias("shared")).where(_possible(F.col("shared"), n, m, percent))
+    a, b = (placed.select(*(F.col(c).alias(f"{c}_{s}") for c in ("first", "component", "member"))) for s in "xy")
+    expanded = pairs.join(a, ["first_x", "component_x"]).join(b, ["first_y", "component_y"])
+    inside = a.join(b, F.col("first_x") == F.col("first_y")).where("component_x < component_y")
+    members_of = [F.col("member_x").alias("a"), F.col("member_y").alias("b")]
+    return expanded.select(*members_of).union(inside.select(*members_of)).distinct()
