@@ -28,10 +28,13 @@ from tidemark.llm.workers import map_batches
 
 # Counters for how often shingles occur.  They only decide the order of the
 # shingles, on which speed depends but not the result.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 21
 _BLOCKS = 64
 _CLASSES = 64
 
+# How far apart in a shingle's list groups are compared at first.
+DISTANCES = (1, 2, 4, 8)
+
 
 def shingle_hashes(part: TextSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of a slice in text order, and the number before each text.
@@ -222,16 +225,10 @@ def near_duplicates(
 
 
 def _shared_shingles(prefixes: DataFrame) -> DataFrame:
-    """The prefix shingles that several groups have: shingle, first member of the group and its set's size.
-
-    ``before`` is the group before in the shingle's list, ordered by size.
-    """
+    """The prefix shingles that several groups have: shingle, first member of the group and its set's size."""
     places = prefixes.select(F.explode("prefix").alias("shingle"), F.col("id").alias("first"), F.col("n").cast("int").alias("n"))
-    in_list = Window.partitionBy("shingle").orderBy("n", "first")
-    before = F.lag(F.struct("first", "n")).over(in_list)
-    return places.withColumn("before", before).withColumn("after", F.lead("first").over(in_list)).where(
-        "before is not null or after is not null"
-    ).drop("after")
+    alone = F.count("*").over(Window.partitionBy("shingle")) == 1
+    return places.withColumn("alone", alone).where("not alone").drop("alone")
 
 
 def _possible(shared: Column, n: Column, m: Column, percent: int) -> Column:
@@ -245,13 +242,18 @@ def _possible(shared: Column, n: Column, m: Column, percent: int) -> Column:
 
 
 def _neighbours(shared: DataFrame, percent: int) -> DataFrame:
-    """Groups that follow each other in so many lists that they may be similar."""
-    pairs = shared.where("before is not null").groupBy(
-        F.col("before.first").alias("a"), F.col("first").alias("b"), F.col("before.n").alias("n"), F.col("n").alias("m")
+    """Some of the pairs of groups that may be similar: those close to each other in many lists.
+
+    The lists are ordered by size.  Near copies are rarely at the same distance in
+    all lists that they share, so a quarter of the lists needed is enough here.
+    """
+    in_list = Window.partitionBy("shingle").orderBy("n", "first")
+    near = F.array(*(F.lag(F.struct(F.col("first").alias("a"), F.col("n").alias("m")), d).over(in_list) for d in DISTANCES))
+    pairs = shared.select("first", "n", near.alias("near")).select(
+        F.col("first").alias("b"), "n", F.inline(F.filter("near", lambda x: x.isNotNull()))
     )
-    return pairs.agg(F.count("*").alias("lists")).where(
-        _possible(F.col("lists"), F.col("n"), F.col("m"), percent)
-    ).select("a", "b")
+    pairs = pairs.groupBy("a", "b", "n", "m").agg(F.count("*").alias("lists"))
+    return pairs.where(_possible(4 * F.col("lists"), F.col("n"), F.col("m"), percent)).select("a", "b")
 
 
 def _between_components(shared: DataFrame, members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
