@@ -47,13 +47,18 @@ def test_csv_lines_are_judged(spark):
         ("f.csv", 12, ",2025-03-03 14:37:00Z,101,102,100,101,5,4,101"),
         ("f.csv", 13, "ABCD,2025-03-03 14:38:00Z,n/a,102,100,101,5,4,101"),
         ("f.csv", 14, "ABCD,2025-03-03 14:39:00Z,1.,+2,3.5E-1,101,5,4,101"),
+        ("f.csv", 15, "AB"),
+        ("f.csv", 16, "ABCD,2025-03-03 14:40:00Z,101,102\r,100,101,5,4,101"),
+        ("f.csv", 17, "ABCD,2025-03-03 14:41:00Z,101,102,100,101,5,4,101\r\r"),
+        *(("f.csv", 20 + n, ",".join(["1"] * n)) for n in range(1, 13)),
     ]
     df = spark.createDataFrame(lines, schema.CSV_LINES)
     parsed = csv_bars.parse_csv_lines(df)
     good = {r.line_no: r for r in csv_bars.good_bars(parsed).collect()}
     bad = {r.line_no: r.reason for r in csv_bars.bad_lines(parsed).collect()}
     assert sorted(good) == [2, 3, 4, 14]
-    assert sorted(bad) == [5, 6, 7, 8, 9, 12, 13]
+    assert sorted(bad) == [5, 6, 7, 8, 9, 12, 13, 15, 16, 17, *range(21, 33)]
+    assert bad[15] == "expected 9 fields, got 1" and bad[16] == "bad number in high"
     assert good[2].close == pytest.approx(101.23) and good[2].timestamp == dt.datetime(2025, 3, 3, 14, 30)
     assert good[3].symbol == "ABCD" and good[3].timestamp == dt.datetime(2025, 3, 3, 14, 31)
     assert good[3].trade_count is None and good[3].vwap is None
@@ -63,8 +68,8 @@ def test_csv_lines_are_judged(spark):
 
 
 def _brute_tick_bars(ticks: pd.DataFrame) -> pd.DataFrame:
-    t = ticks.sort_values("received_at").drop_duplicates("tick_id")
-    t = t[t["size"].notna() & (t["size"] > 0) & (t["price"] > 0)].copy()
+    t = ticks[(ticks["size"] > 0) & (ticks["price"] > 0)]
+    t = t.sort_values(["ts", "price", "size", "symbol"]).drop_duplicates("tick_id").copy()
     t["minute"] = t["ts"].dt.floor("min")
     rows = []
     for (sym, minute), g in t.groupby(["symbol", "minute"]):
@@ -86,6 +91,16 @@ def test_tick_bars_equal_brute_force(spark, data_root):
         assert got[c].values == pytest.approx(want[c].values, rel=1e-12), c
 
 
+@pytest.mark.parametrize("sizes", [(None, 100.0), (100.0, None)])
+def test_a_trade_counts_if_one_delivery_has_its_size(spark, sizes):
+    at = dt.datetime(2025, 1, 2, 15, 0, 1, tzinfo=UTC)
+    rows = [
+        (1, "AB", at, 10.0, size, "P", [], "A", at + dt.timedelta(hours=hour)) for hour, size in enumerate(sizes)
+    ]
+    (bar,) = tick_bars(spark.createDataFrame(rows, schema.TICKS)).collect()
+    assert (bar.volume, bar.trade_count, bar.vwap) == (100.0, 1.0, 10.0)
+
+
 def test_repeated_ticks_count_once(spark):
     rows = [
         (1, "AB", dt.datetime(2025, 1, 2, 15, 0, 1, tzinfo=UTC), 10.0, 100.0, "P", [], "A", dt.datetime(2025, 1, 2, 15, 0, 2, tzinfo=UTC)),

@@ -18,7 +18,7 @@ from tidemark.operators import pnl
 from tidemark.operators import regime as reg
 from tidemark.operators import signals as sig
 from tidemark.params import DEFAULT_PARAMS, StrategyParams
-from tidemark.plans.tables import clean_bars, feature_bars, raw_bars
+from tidemark.plans.tables import clean_bars, feature_bars, table_path
 from tidemark.schema import BAR_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -123,10 +123,10 @@ def move_from_open(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strategy's required columns that the stored bars table lacks, with
+    """The strategy's required columns that the bars table as stored lacks, with
     their positions.  :func:`tidemark.operators.features.require_columns` is the
     failing form of the same check, run before every strategy."""
-    stored = raw_bars(spark, data_dir)
+    stored = spark.read.parquet(table_path(data_dir, "minute_bars"))
     missing = feat.missing_columns(stored)
     return spark.createDataFrame(missing, "column_name string, position int")
 
@@ -434,7 +434,6 @@ def csv_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.plans.ingest import ingest_csv_lines
     from tidemark.sources.bars import standardize_bars
     from tidemark.sources.csv_bars import read_csv_lines
-    from tidemark.plans.tables import table_path
 
     lines = read_csv_lines(spark, table_path(data_dir, "bar_csv_lines"))
     good = ingest_csv_lines(spark, lines, "csv_backtest_ingest")

@@ -55,9 +55,11 @@ def stored_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars of the backtest range, read from the stored table (the range filter
-    reaches the Parquet scan)."""
-    return src.bars_in_range(stored_clean_bars(spark, data_dir), BACKTEST_START, BACKTEST_END)
+    """Clean bars of the backtest range.
+
+    Cleaning never moves a bar in time, so the range is cut out first: the filter
+    reaches the Parquet scan and only bars in range are cleaned."""
+    return src.standardize_bars(src.bars_in_range(raw_bars(spark, data_dir), BACKTEST_START, BACKTEST_END))
 
 
 def bars_trailing_range(spark: SparkSession, data_dir: str) -> DataFrame:

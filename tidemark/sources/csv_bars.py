@@ -18,9 +18,9 @@ HEADER = "symbol,timestamp,open,high,low,close,volume,trade_count,vwap"
 NUMBER_FIELDS = ["open", "high", "low", "close", "volume", "trade_count", "vwap"]
 
 # An optional sign, digits, an optional point with optional digits, an optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # Date and time joined by a space or 'T', optional fraction, then 'Z', an offset or nothing.
-TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -79,13 +79,13 @@ def _timestamp(field: Column) -> Column:
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Judge every line.  Adds ``kind`` ('good', 'bad', 'blank', 'header'),
     ``reason`` for bad lines, and the typed bar columns for good ones."""
-    line = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
+    line = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), r"\r\z", "")
     df = lines.withColumn("_line", line)
     fields = F.split(F.col("_line"), ",", -1)
     df = df.withColumn("_f", F.transform(fields, lambda x: F.trim(x)))
     n_fields = F.size("_f")
     sym = F.col("_f")[0]
-    ts_text = F.col("_f")[1]
+    ts_text = F.get("_f", F.lit(1))
     values = {}
     oks = []
     for i, name in enumerate(NUMBER_FIELDS, start=2):

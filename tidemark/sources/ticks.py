@@ -21,12 +21,16 @@ def read_ticks(spark: SparkSession, path: str) -> DataFrame:
 def distinct_trades(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
     """One row per ``tick_id``: repeats and later re-deliveries of a trade count once.
 
-    The first delivery's values are kept; ``received_at`` and ``conditions``
-    play no further part.  This is the one full shuffle of the ticks (by
-    ``tick_id``, which no symbol can skew); the bar aggregate after it combines
-    map-side, so its exchange carries about one row per interval and task."""
-    first = F.min_by(F.struct("symbol", "ts", "price", "size"), "received_at")
-    trades = ticks.groupBy("tick_id").agg(first.alias("_t")).select("tick_id", "_t.*")
+    Deliveries without a positive size and price are left out first, so a trade
+    counts as soon as one of its deliveries is usable.  Should usable deliveries
+    differ, the smallest values in the order time, price, size, symbol count:
+    neither ``received_at`` nor the order of rows plays a part.  This is the one
+    full shuffle of the ticks (by ``tick_id``, which no symbol can skew); the bar
+    aggregate after it combines map-side, so its exchange carries about one row
+    per interval and task."""
+    usable = ticks.where((F.col("size") > 0) & (F.col("price") > 0))
+    trades = usable.groupBy("tick_id").agg(F.min(F.struct("ts", "price", "size", "symbol")).alias("_t"))
+    trades = trades.select("tick_id", "_t.*")
     return trades.withColumn("timestamp", F.window("ts", interval).start)
 
 
@@ -38,9 +42,7 @@ def tick_bars(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
     break ties in time by ``tick_id``.  Each trade falls in the interval of its
     own time however late it arrived.
     """
-    trades = distinct_trades(ticks, interval).where(
-        F.col("size").isNotNull() & (F.col("size") > 0) & (F.col("price") > 0)
-    )
+    trades = distinct_trades(ticks, interval)
     bars = trades.groupBy("symbol", "timestamp").agg(
         F.min_by("price", F.struct("ts", "tick_id")).alias("open"),
         F.max("price").alias("high"),
