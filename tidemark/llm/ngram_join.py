@@ -10,6 +10,11 @@ Copies of copies need no comparison of all pairs.  First each group is compared
 with its neighbour in every list of groups that share a shingle, which already
 joins families of near copies.  Only what then still lies in different components
 is compared in full.
+
+Sketches keep both comparisons small.  A sketch has a bit for each remainder of a
+shingle's hash, set if an odd number of the set's shingles has it.  Two sketches
+differ in no more bits than the sets differ in shingles, so that a pair whose
+sketches differ too much is dropped without loss before its sets are fetched.
 """
 
 from __future__ import annotations
@@ -32,6 +37,10 @@ COUNTERS = 1 << 21
 _BLOCKS = 64
 _CLASSES = 64
 
+# 64-bit words of the sketch that goes with a group into the join.  Sets so large
+# that such a sketch can't rule anything out have none.
+SKETCH_WORDS = 8
+
 # How far apart in a shingle's list groups are compared at first.
 DISTANCES = (1, 2, 4, 8)
 
@@ -106,6 +115,27 @@ def _hash_of(keys: np.ndarray, seed: int) -> int:
     return int(np.add.reduce(spread, dtype=np.uint64).view(np.int64))
 
 
+def _sketch(keys: np.ndarray, bits: int) -> np.ndarray:
+    """For each remainder of the keys by ``bits``, a power of two, whether an odd number of keys has it; packed."""
+    return np.packbits(np.bincount(keys & (bits - 1), minlength=bits) & 1, bitorder="little")
+
+
+def _fitting_sketch(keys: np.ndarray) -> np.ndarray:
+    """A sketch with four bits or more for each key, a sixteenth or so of the keys' size."""
+    return _sketch(keys, 4 << max(len(keys) - 1, 15).bit_length())
+
+
+def _sketch_distance(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many bits two sketches differ, once the longer one is folded to the shorter one's length."""
+    x, y = sorted((x, y), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
+
+
+def _near_enough(distance, total, percent: int):
+    """Whether sets of ``total`` shingles together that differ in at least ``distance`` can be similar."""
+    return distance * (100 + percent) <= total * (100 - percent)
+
+
 def _prefix_size(n: int, percent: int) -> int:
     """A set similar to one of n shingles holds at least one of so many of them, whichever they are."""
     return n + (-percent * n // 100) + 1 if n else 0
@@ -132,13 +162,17 @@ _SQL_TYPES = {pa.int64(): "bigint", pa.binary(): "binary", pa.list_(pa.int64()):
 
 
 def _described(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
-    """For each document its set's size, two hashes of the whole set, and the hash of its prefix and size."""
+    """For each document its set's size, two hashes of the whole set, the hash of its prefix and size, and its sketch."""
+    bits = 64 * SKETCH_WORDS
 
     def describe(keys: np.ndarray) -> tuple:
         n = len(keys)
-        return n, _hash_of(keys, 1), _hash_of(keys, 2), _hash_of(keys[: _prefix_size(n, percent)], 3 + n)
+        # Sketches of unrelated sets differ in half of their bits.
+        sketch = _sketch(keys, bits).view(np.int64) if not _near_enough(bits // 2, 2 * n, percent) else None
+        return n, _hash_of(keys, 1), _hash_of(keys, 2), _hash_of(keys[: _prefix_size(n, percent)], 3 + n), sketch
 
-    return _of_sets(docs, width, order, describe, pa.schema([(c, pa.int64()) for c in ("n", "set_a", "set_b", "group")]))
+    columns = [(c, pa.int64()) for c in ("n", "set_a", "set_b", "group")]
+    return _of_sets(docs, width, order, describe, pa.schema([*columns, ("sketch", pa.list_(pa.int64()))]))
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
@@ -149,10 +183,12 @@ def _prefixes(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, pairs: DataFrame, width: int, order) -> DataFrame:
-    """The sets of the documents that occur in the pairs."""
+    """The sets, and sketches of them, of the documents that occur in the pairs."""
     ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
     chosen = docs.join(ids, "id", "left_semi").dropDuplicates(["id"])
-    return written(_of_sets(chosen, width, order, lambda keys: (keys.tobytes(),), pa.schema([("keys", pa.binary())])), "sets")
+    columns = pa.schema([("keys", pa.binary()), ("size", pa.int64()), ("sketch", pa.binary())])
+    describe = lambda keys: (keys.tobytes(), len(keys), _fitting_sketch(keys).tobytes())
+    return written(_of_sets(chosen, width, order, describe, columns), "sets")
 
 
 def _enough(overlap: Column, n: Column, m: Column, percent: int) -> Column:
@@ -160,24 +196,40 @@ def _enough(overlap: Column, n: Column, m: Column, percent: int) -> Column:
     return overlap * (100 + percent) >= (n + m) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar."""
+def _differing(x: str, y: str) -> Column:
+    """In how many bits two sketches in array columns differ; null without one of them."""
+    return sum((F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+
+
+def _kept_pairs(pairs: DataFrame, sets: DataFrame, column: str, similar: Callable[[np.ndarray, np.ndarray, int], bool]) -> DataFrame:
+    """The pairs (a, b) for which ``similar`` holds, given a binary column of both sets and their sizes' sum."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.int64) for v in (x, y))
-                overlap = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(overlap * (100 + percent) >= (len(x) + len(y)) * percent)
-            yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
-
-    with_sets = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("keys").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("keys").alias("y")), "b")
-        .select("a", "b", "x", "y")
-    )
-    return map_batches(with_sets, verify, "a bigint, b bigint")
+            found = [
+                similar(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8), total)
+                for x, y, total in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist())
+            ]
+            yield batch.select([0, 1]).filter(pa.array(found, pa.bool_()))
+
+    x = sets.select(F.col("id").alias("a"), F.col(column).alias("x"), F.col("size").alias("n"))
+    y = sets.select(F.col("id").alias("b"), F.col(column).alias("y"), F.col("size").alias("m"))
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", F.col("n") + F.col("m"))
+    return map_batches(both, check, "a bigint, b bigint")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar: the sketches of most others tell, the sets decide."""
+
+    def may_be_similar(x: np.ndarray, y: np.ndarray, total: int) -> bool:
+        return _near_enough(_sketch_distance(x, y), total, percent)
+
+    def similar(x: np.ndarray, y: np.ndarray, total: int) -> bool:
+        overlap = len(np.intersect1d(x.view(np.int64), y.view(np.int64), assume_unique=True))
+        return overlap * (100 + percent) >= total * percent
+
+    likely = written(_kept_pairs(pairs, sets, "sketch", may_be_similar), "likely-pairs")
+    return _kept_pairs(likely, sets, "keys", similar)
 
 
 def near_duplicates(
@@ -200,8 +252,8 @@ def near_duplicates(
 
     # Equal sets are one member, named by its smallest key; equal prefixes and
     # sizes are one group, named by its first member.
-    members = described.where("n > 0").groupBy("set_a", "set_b", "n", "group").agg(F.min("id").alias("member"))
-    groups = members.groupBy("group", "n").agg(F.min("member").alias("first"))
+    members = described.where("n > 0").groupBy("set_a", "set_b", "n", "group", "sketch").agg(F.min("id").alias("member"))
+    groups = members.groupBy("group", "n").agg(F.min("member").alias("first"), F.min_by("sketch", "member").alias("first_sketch"))
     members = written(members.join(groups, ["group", "n"]), "set-members")
     firsts = members.where("member = first").select(F.col("first").alias("id"))
     prefixes = _prefixes(docs, width, percent, order).join(firsts, "id", "left_semi").dropDuplicates(["id"])
@@ -257,20 +309,33 @@ def _neighbours(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def _between_components(shared: DataFrame, members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members that may be similar but lie in different components."""
+    """Pairs of members that may be similar but lie in different components.
+
+    A group is joined by the sketch of its first member.  No other member's sketch
+    is farther from that than ``spread``, which the comparison allows for.
+    """
     placed = members.join(joined, F.col("member") == F.col("node"), "left").select(
-        "first", "member", F.coalesce("component", "member").alias("component")
+        "first", "first_sketch", "member", "sketch", "n", F.coalesce("component", "member").alias("component")
     )
-    parts = shared.select("shingle", "first", "n").join(placed.select("first", "component").distinct(), "first")
+    spread = F.max(_differing("sketch", "first_sketch")).alias("spread")
+    heads = placed.groupBy("first", "component", F.col("first_sketch").alias("sketch")).agg(spread)
+    parts = shared.select("shingle", "first", "n").join(heads, "first")
     open_ = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    parts = parts.join(open_.where("low < high").select("shingle"), "shingle", "left_semi")
-    x, y = (parts.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("first", "n", "component"))) for s in "xy")
+    parts = written(parts.join(open_.where("low < high").select("shingle"), "shingle", "left_semi"), "open-shingles")
+
+    def side(rows: DataFrame, suffix: str) -> DataFrame:
+        return rows.select(*(F.col(c).alias(c if c == "shingle" else f"{c}_{suffix}") for c in rows.columns))
+
     n, m = F.col("n_x"), F.col("n_y")
-    pairs = x.join(y, "shingle").where((F.col("component_x") < F.col("component_y")) & _enough(F.least(n, m), n, m, percent))
+    apart = F.col("component_x") < F.col("component_y")
+    distance = _differing("sketch_x", "sketch_y")
+    near = F.coalesce(_near_enough(distance - F.col("spread_x") - F.col("spread_y"), n + m, percent), F.lit(True))
+    pairs = side(parts, "x").join(side(parts, "y"), "shingle").where(apart & _enough(F.least(n, m), n, m, percent) & near)
     both = ["first_x", "component_x", "first_y", "component_y"]
     pairs = pairs.groupBy(*both, "n_x", "n_y").agg(F.count("*").alias("shared")).where(_possible(F.col("shared"), n, m, percent))
-    a, b = (placed.select(*(F.col(c).alias(f"{c}_{s}") for c in ("first", "component", "member"))) for s in "xy")
-    expanded = pairs.join(a, ["first_x", "component_x"]).join(b, ["first_y", "component_y"])
-    inside = a.join(b, F.col("first_x") == F.col("first_y")).where("component_x < component_y")
-    members_of = [F.col("member_x").alias("a"), F.col("member_y").alias("b")]
-    return expanded.select(*members_of).union(inside.select(*members_of)).distinct()
+
+    a, b = (side(placed.select("first", "component", "member", "n", "sketch"), s) for s in "xy")
+    expanded = pairs.drop("n_x", "n_y").join(a, ["first_x", "component_x"]).join(b, ["first_y", "component_y"])
+    inside = a.join(b, F.col("first_x") == F.col("first_y")).where(apart)
+    near = F.coalesce(_near_enough(distance, n + m, percent), F.lit(True))
+    return expanded.where(near).select("member_x", "member_y").union(inside.where(near).select("member_x", "member_y")).toDF("a", "b").distinct()
