@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark import schema
 from tidemark.params import DEFAULT_PARAMS
 from tidemark.streaming import jobs, live
+from tidemark.streaming.holding import hold_shares
 
 UTC = dt.timezone.utc
 PARAMS = DEFAULT_PARAMS.with_(rv_window=5, noise_window=4, cost_bps=1.0)
@@ -178,3 +180,46 @@ def test_intents_stream_equals_batch_across_restart(spark, feed, scratch):
     want = [tuple(r) for r in live.intents_from_targets(targets).orderBy("polled_at").collect()]
     assert got == want
     assert len(got) >= 1
+
+
+def test_live_targets_survive_unusable_and_late_polls(spark, scratch):
+    """The day's first poll has no close, and a file for the day before arrives last."""
+    history = spark.createDataFrame(_history_rows()[:-39], schema.BARS)
+    rows = _poll_rows()
+    first_poll = [(*r[:7], None, *r[8:]) for r in rows if r[0] == 100]
+    day = dt.timedelta(days=1)
+    late = [(r[0] - 50, r[1] - day, r[2], r[3] - day, *r[4:]) for r in rows if r[0] == 109]
+    arrivals = [first_poll, [r for r in rows if r[0] > 100], late]
+    out, src = os.path.join(scratch, "out"), os.path.join(scratch, "polls")
+    os.makedirs(src)
+    for k, arrived in enumerate(arrivals):
+        folder = os.path.join(scratch, f"arrival-{k}")
+        os.makedirs(folder)
+        _write_poll_files(spark.createDataFrame(arrived, schema.POLLS), folder, per_file=len(arrived))
+        for f in os.listdir(folder):
+            os.link(os.path.join(folder, f), os.path.join(src, f"{k}-{f}"))
+        jobs.run_live_targets(spark, (src, None), history, out)
+        polls = spark.createDataFrame(sum(arrivals[: k + 1], []), schema.POLLS)
+        first = live.first_polled_days(live.relevant_polls(polls), at="polled_at")
+        want = live.latest_targets(live.seeded_history(history, first), live.session_bars_state(polls), first)
+        got = live.latest_rows(spark.read.parquet(f"{out}/targets"), ["symbol"])
+        assert [tuple(r) for r in got.drop("batch_id").collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_polls_of_one_time_are_all_applied():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    at = pd.Timestamp("2024-02-07 14:00")
+    state = State()
+
+    def sides(*polls):
+        rows = pd.DataFrame([("LIVE", i, t, x) for i, t, x in polls], columns=["symbol", "poll_id", "polled_at", "position_ext"])
+        return [(r.poll_id, r.side, r.qty) for part in hold_shares(("LIVE",), iter([rows]), state) for r in part.itertuples()]
+
+    assert sides((1, at, 2.0)) == [(1, "buy", 2)]
+    assert sides((1, at, 2.0), (2, at, -1.0)) == [(2, "sell", 3)]
+    assert sides((3, at - pd.Timedelta(minutes=1), 5.0)) == []

@@ -16,15 +16,17 @@ INTENT_COLUMNS = ["symbol", "poll_id", "polled_at", "target_position", "target_s
 def hold_shares(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Keep the shares held for one symbol; emit an intent when the rounded target changes.
 
-    Targets at or before the last one applied are ignored (replays), NULL
-    targets leave the holding unchanged, and halves round to even."""
-    holding, last = state.get if state.exists else (0, None)
+    Polls are applied in the order of their time, then their number.  One that
+    arrives after a later one was applied is not traded on: its target is out of
+    date, and its bars already count in every poll evaluated after it arrived.
+    NULL targets leave the holding unchanged, and halves round to even."""
+    holding, *last = state.get if state.exists else (0, None, None)
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["polled_at", "poll_id"])
     out = []
     for r in rows.itertuples(index=False):
-        if last is not None and r.polled_at <= last:
+        if last[0] is not None and (r.polled_at, r.poll_id) <= tuple(last):
             continue
-        last = r.polled_at
+        last = [r.polled_at, int(r.poll_id)]
         if pd.isna(r.position_ext):
             continue
         shares = int(round(float(r.position_ext)))
@@ -33,7 +35,7 @@ def hold_shares(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
             out.append((r.symbol, r.poll_id, r.polled_at, float(r.position_ext), shares,
                         "buy" if delta > 0 else "sell", abs(delta)))
         holding = shares
-    if last is not None:
-        state.update((holding, last))
+    if last[0] is not None:
+        state.update((holding, *last))
     if out:
         yield pd.DataFrame(out, columns=INTENT_COLUMNS)

@@ -84,8 +84,9 @@ class DayContexts:
     """Per-(symbol, day) contexts of live days, built once and kept in tables.
 
     A live day's context depends only on the sessions before it, so it is
-    computed the first time the day is seen and read back afterwards: each
-    micro-batch then evaluates only the polled day's bars."""
+    computed when the day's first usable bar is seen and read back afterwards:
+    each micro-batch then evaluates only the polled day's bars.  Bars that arrive
+    late for an earlier day have the contexts of the days after it built again."""
 
     def __init__(self, spark: SparkSession, out: str, clean: DataFrame, params=live.LIVE_PARAMS):
         self.spark, self.clean, self.params = spark, clean, params
@@ -93,10 +94,18 @@ class DayContexts:
         _ensure_table(spark, self.day_path, live.DAY_CONTEXT)
         _ensure_table(spark, self.noise_path, live.NOISE_CONTEXT)
 
-    def for_days(self, days: DataFrame, live_bars: DataFrame, first_days: DataFrame, batch_id: int):
+    def for_days(self, days: DataFrame, live_bars: DataFrame, first_days: DataFrame, stored: DataFrame, batch_id: int):
         """Contexts of ``days`` (``symbol``, ``day``), building the missing ones from
-        the stored history and the live bars known now."""
-        known = self.spark.read.parquet(self.day_path).select("symbol", "day")
+        the stored history and the live bars known now.  ``stored`` are the
+        rows that batches up to now brought."""
+        contexts = live.latest_rows(self.spark.read.parquet(self.day_path), ["symbol", "day"])
+        changes = stored.groupBy("symbol", "day").agg(F.max("batch_id").alias("batch_id"))
+        c, changed = contexts.where("_in_session").alias("c"), changes.alias("changed")
+        outdated = (
+            (F.col("c.symbol") == F.col("changed.symbol")) & (F.col("changed.day") < F.col("c.day"))
+            & (F.col("changed.batch_id") > F.col("c.batch_id"))
+        )
+        known = c.join(changed, outdated, "left_anti")
         missing = days.join(known, ["symbol", "day"], "left_anti")
         if not missing.isEmpty():
             history = live.seeded_history(self.clean, first_days)
@@ -118,21 +127,24 @@ def run_live_targets(spark: SparkSession, polls: tuple[str, str | None], clean:
     """Stream polls; after storing each batch's bars, evaluate the touched symbols'
     latest live day over its cached context and append their latest targets."""
     targets = f"{out}/targets"
+    _ensure_table(spark, targets, live.TARGETS)
     contexts = DayContexts(spark, out, clean)
 
     def evaluate(df: DataFrame, batch_id: int) -> None:
-        # Each touched symbol's latest live day: the day a new target can come from.
-        latest = df.groupBy("symbol").agg(F.max("day").alias("day"))
+        # The latest live day of each touched symbol, which a late file doesn't change.
+        stored = spark.read.parquet(f"{out}/session_bars").where(F.col("batch_id") <= batch_id)
+        stored = stored.join(df.select("symbol").distinct(), "symbol", "left_semi")
+        latest = stored.groupBy("symbol").agg(F.max("day").alias("day"))
         day_bars = read_session_bars(spark, out, batch_id, latest).withColumn(
             "day", session_date(F.col("timestamp"))
         )
         # Every live bar of the touched symbols, needed only to build a new day's context.
         all_bars = read_session_bars(spark, out, batch_id).join(latest.select("symbol"), "symbol", "left_semi")
         first = live.first_polled_days(all_bars)
-        ctx = contexts.for_days(latest, all_bars.select(*schema.BAR_COLUMNS), first, batch_id)
+        ctx = contexts.for_days(latest, all_bars.select(*schema.BAR_COLUMNS), first, stored, batch_id)
         snap = day_bars.withColumn("snap", F.lit(batch_id))
         result = live.evaluate_snapshots(snap.select("symbol", "day", "snap", *schema.BAR_COLUMNS[1:]), *ctx)
-        live.append_batch(
+        live.append_once(
             result.where(F.col("_t").isNotNull()).select("symbol", "_t.timestamp", "_t.date", "_t.position_ext"),
             targets, batch_id,
         )
@@ -175,9 +187,9 @@ def run_poll_targets(spark: SparkSession, polls: tuple[str, str | None], clean:
         newest = live.latest_rows(
             touched_log.select(*schema.BAR_COLUMNS, "polled_at"), ["symbol", "timestamp"], "polled_at"
         )
-        ctx = contexts.for_days(days, newest.drop("polled_at"), first, batch_id)
+        ctx = contexts.for_days(days, newest.drop("polled_at"), first, touched_log, batch_id)
         result = live.poll_targets(None, log, first, evaluate, contexts=ctx)
-        live.append_batch(result, targets, batch_id)
+        live.append_once(result, targets, batch_id)
 
     stream = live.read_poll_stream(spark, *polls, files_per_trigger=files_per_trigger)
     query = (

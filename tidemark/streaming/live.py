@@ -69,6 +69,9 @@ _TARGET_BAR = T.StructType(
     [T.StructField("timestamp", T.TimestampType()), T.StructField("date", T.DateType()),
      T.StructField("position_ext", T.DoubleType())]
 )
+TARGETS = T.StructType(
+    [T.StructField("symbol", T.StringType()), *_TARGET_BAR.fields, T.StructField("batch_id", T.LongType())]
+)
 DAY_CONTEXT = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -78,6 +81,7 @@ DAY_CONTEXT = T.StructType(
         T.StructField("k_adaptive", T.DoubleType()),
         T.StructField("pos_size", T.DoubleType()),
         T.StructField("vol_zscore", T.DoubleType()),
+        T.StructField("_in_session", T.BooleanType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -92,7 +96,11 @@ NOISE_CONTEXT = T.StructType(
     ]
 )
 HOLDING_STATE = T.StructType(
-    [T.StructField("holding", T.LongType()), T.StructField("last_polled_at", T.TimestampType())]
+    [
+        T.StructField("holding", T.LongType()),
+        T.StructField("last_polled_at", T.TimestampType()),
+        T.StructField("last_poll_id", T.LongType()),
+    ]
 )
 
 
@@ -138,6 +146,12 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | No
     writer.parquet(path)
 
 
+def append_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows to an existing table, unless an earlier attempt at the batch did."""
+    if df.sparkSession.read.parquet(path).where(F.col("batch_id") == batch_id).isEmpty():
+        append_batch(df, path, batch_id)
+
+
 def latest_rows(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """Per key, the row with the greatest ``order`` (replayed repeats collapse)."""
     cols = [c for c in df.columns if c not in keys]
@@ -244,7 +258,9 @@ def day_contexts(history: DataFrame, live: DataFrame, first_days: DataFrame, day
         F.max_by(F.struct("timestamp", "date", "position_ext"), "timestamp").alias("_fb")
     )
     fallback = _before_each_day(last_bars, days, ["_fb"])
-    regime = base_regime.select("symbol", F.col("date").alias("day"), "k_adaptive", "pos_size", "vol_zscore")
+    regime = base_regime.select(
+        "symbol", F.col("date").alias("day"), "k_adaptive", "pos_size", "vol_zscore", F.lit(True).alias("_in_session")
+    )
     day_ctx = (
         days.select("symbol", "day").join(prev_close, ["symbol", "day"], "left")
         .join(fallback, ["symbol", "day"], "left").join(regime, ["symbol", "day"], "left")
@@ -271,6 +287,7 @@ def evaluate_snapshots(snap: DataFrame, day_ctx: DataFrame, noise_ctx: DataFrame
     the day stands.  Returns ``(symbol, day, snap, _t)`` with ``_t`` the
     ``(timestamp, date, position_ext)`` of the target bar."""
     nw = int(params.noise_window)
+    keys = snap.select("symbol", "day", "snap").distinct()
     snap = clean_values(snap).where(F.col("close").isNotNull())
     sw = Window.partitionBy("symbol", "day", "snap").orderBy("timestamp")
     s = snap.join(day_ctx, ["symbol", "day"], "left").withColumns(
@@ -310,7 +327,6 @@ def evaluate_snapshots(snap: DataFrame, day_ctx: DataFrame, noise_ctx: DataFrame
     in_day = s.withColumn("date", F.col("day")).groupBy("symbol", "day", "snap").agg(
         F.max_by(F.struct("timestamp", "date", "position_ext"), "timestamp").alias("_in")
     )
-    keys = snap.select("symbol", "day", "snap").distinct()
     return (
         keys.join(in_day, ["symbol", "day", "snap"], "left")
         .join(day_ctx.select("symbol", "day", "_fb"), ["symbol", "day"], "left")
