@@ -230,6 +230,22 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert not {old for old, _ in pairs} & {new for _, new in pairs}
 
 
+def test_each_form_of_personal_data_is_found():
+    # Made-up secrets and numbers.
+    labels = ["password", "passwd", "pwd", "secret", "token", "api_key", "api-key", "apikey"]
+    for label in [form for name in labels for form in (name, name.upper(), name.capitalize())]:
+        text = f'{label} = "x9Kq27LmPz"'
+        assert [(text[a:b], kind) for a, b, kind in pii_surrogates.find_personal_data(text)] == [("x9Kq27LmPz", "secret")]
+    phones = ["555-123-4567", "555.123.4567", "555 123 4567", "1-555-123-4567", "(555) 123-4567", "+1 555-123-4567"]
+    cards = ["2221 0000 0000 0009", "2720990000000007", "4111-1111-1111-1111", "3782 822463 10005", "3782-822463-10005"]
+    for kind, value in [("phone", v) for v in phones] + [("card", v) for v in cards]:
+        for text in (f"Take {value}.", f"TAKE:{value}, please"):
+            assert [(text[a:b], k) for a, b, k in pii_surrogates.find_personal_data(text)] == [(value, kind)]
+        made = pii_surrogates.surrogate(b"key", kind, value, 0)
+        assert made != value and [k for *_, k in pii_surrogates.find_personal_data(made)] == [kind]
+    assert not list(pii_surrogates.find_personal_data("In 2220 0000 0000 0000 or 12-555-123-45678 steps, token by token"))
+
+
 def test_no_operator_needs_the_session_to_name_its_columns_alike(spark):
     docs = table(spark, sentences(5)).select(F.col("doc_id").alias("key"), F.col("text").alias("body"))
     assert exact_dedup.exact_duplicates(docs, text="body", key="key").count() == 5

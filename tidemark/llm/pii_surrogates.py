@@ -25,15 +25,18 @@ from tidemark.llm.workers import map_batches
 MOST_DRAWS = 60
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# The first four digits of card numbers that begin with 2: 2221 to 2720.
+_TWO = r"2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720)"
 _FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Doña|г-жа|госпожа"
 _MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|Don|г-н|господин"
 _FOUND = re.compile(
-    rf"""(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*["']?(?P<secret>[^\s"',;]{{8,}})
+    rf"""(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*["']?(?P<secret>[^\s"',;]{{8,}})
     |(?P<key>\bAKIA[0-9A-Z]{{16}}\b)
     |(?P<mail>[A-Za-z0-9][\w.+-]*@[\w-]+(?:\.[\w-]+)+)
     |(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))
-    |(?P<phone>\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2,4}}(?!\d)|(?<!\d)\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}(?!\d))
-    |(?P<card>(?<![\d.-])[3-6]\d{{3}}(?:[ -]?\d{{4}}){{2}}[ -]?\d{{1,7}}(?![\d-]))
+    |(?P<phone>\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2,4}}(?!\d)|(?<!\d)\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}(?!\d)
+        |(?<![^\W_])(?<!\d[.-])(?:1[ .-])?\d{{3}}(?P<between>[ .-])\d{{3}}(?P=between)\d{{4}}(?![ .-]?\d))
+    |(?P<card>(?<![\d.-])(?:(?:[3-6]\d{{3}}|{_TWO})(?:[ -]?\d{{4}}){{2}}[ -]?\d{{1,7}}|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}})(?![\d-]))
     |\b(?:(?:{_FEMALE})(?P<she>)|(?:{_MALE})(?P<he>))\.?[ ](?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[ ][^\W\d_a-zà-ÿа-я][^\W\d_]+)?)""",
     re.VERBOSE,
 )
@@ -84,7 +87,7 @@ def surrogate(key: bytes, kind: str, value: str, draw: int) -> str:
         return name.upper() if value.isupper() else name
     if kind == "ip":
         return ".".join(str(1 + pick(254)) for _ in range(4))
-    kept = {"mail": r"@|\.[\w-]+\.[\w-]+$", "phone": r"^\+\d{1,3}(?=[ .(-])", "card": r"^\d", "key": "^AKIA"}.get(kind)
+    kept = {"mail": r"@|\.[\w-]+\.[\w-]+$", "phone": r"^(?:\+\d{1,3}|1)(?=[ .(-])", "card": r"^(?:2\d{3}|\d)", "key": "^AKIA"}.get(kind)
     fixed = {i for m in re.finditer(kept, value) for i in range(*m.span())} if kept else set()
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+", value)
     out = []
