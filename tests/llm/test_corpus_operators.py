@@ -246,6 +246,20 @@ def test_each_form_of_personal_data_is_found():
     assert not list(pii_surrogates.find_personal_data("In 2220 0000 0000 0000 or 12-555-123-45678 steps, token by token"))
 
 
+def test_a_person_keeps_one_surrogate_without_the_title(spark):
+    # Made-up people.
+    text = (
+        "Weber came. Mrs Anna Weber called a@b.example. Anna Weber said: ask ANNA or Weber's son, not Weberin or an anna. "
+        "Mr Martin Olsen met Mrs Martin. Martin Olsen left."
+    )
+    row = pii_surrogates.replace_personal_data(table(spark, [text]), "key").first()
+    family, anna, *_ = re.fullmatch(r"(\w+) came. Mrs (\w+) .*", row.text).groups()
+    assert f". {anna} {family} said: ask {anna.upper()} or {family}'s son, not Weberin or an anna. " in row.text
+    martin, olsen, other = re.search(r"Mr (\w+) (\w+) met Mrs (\w+)\.", row.text).groups()
+    assert row.text.endswith(f". {martin} {olsen} left.") and row.n_replaced == 13
+    assert len({family, anna, martin, olsen, other, "Weber", "Anna", "Martin", "Olsen"}) == 9
+
+
 def test_no_operator_needs_the_session_to_name_its_columns_alike(spark):
     docs = table(spark, sentences(5)).select(F.col("doc_id").alias("key"), F.col("text").alias("body"))
     assert exact_dedup.exact_duplicates(docs, text="body", key="key").count() == 5

@@ -3,7 +3,8 @@
 Mail addresses, telephone numbers, card numbers, IP addresses, secrets and names
 behind a title are found by their form.  Each gets a surrogate drawn with a secret
 key, which keeps what readers and models rely on: the format of a number, letter
-case and script, the gender of a name.  The same value has the same surrogate in
+case and script, the gender of a name.  A name found behind a title is replaced
+wherever the text mentions it, with or without the title.  The same value has the same surrogate in
 every document, and two values never share one: surrogates that collide with each
 other or with a real value are drawn again.
 """
@@ -29,6 +30,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _TWO = r"2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720)"
 _FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Doña|г-жа|госпожа"
 _MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|Don|г-н|господин"
+_NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
 _FOUND = re.compile(
     rf"""(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*["']?(?P<secret>[^\s"',;]{{8,}})
     |(?P<key>\bAKIA[0-9A-Z]{{16}}\b)
@@ -37,9 +39,11 @@ _FOUND = re.compile(
     |(?P<phone>\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2,4}}(?!\d)|(?<!\d)\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}(?!\d)
         |(?<![^\W_])(?<!\d[.-])(?:1[ .-])?\d{{3}}(?P<between>[ .-])\d{{3}}(?P=between)\d{{4}}(?![ .-]?\d))
     |(?P<card>(?<![\d.-])(?:(?:[3-6]\d{{3}}|{_TWO})(?:[ -]?\d{{4}}){{2}}[ -]?\d{{1,7}}|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}})(?![\d-]))
-    |\b(?:(?:{_FEMALE})(?P<she>)|(?:{_MALE})(?P<he>))\.?[ ](?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[ ][^\W\d_a-zà-ÿа-я][^\W\d_]+)?)""",
+    |\b(?:(?:{_FEMALE})(?P<she>)|(?:{_MALE})(?P<he>))\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME})?)""",
     re.VERBOSE,
 )
+_NAME_WORD = re.compile(rf"\b{_NAME}\b")
+_NAME_KINDS = ("she", "he", "family")
 # No personal data is without one of these.
 _HINT = re.compile(r"[0-9@=:]|\b(?:%s|%s)\b" % (_FEMALE, _MALE))
 
@@ -53,19 +57,50 @@ _SYLLABLES = {
 
 
 def find_personal_data(text: str) -> Iterator[tuple[int, int, str]]:
-    """Begin, end and kind of each value; the parts of a name are values of their own."""
+    """Begin, end and kind of each value, in order; the parts of a name are values of their own."""
     if not _HINT.search(text):
         return
+    found, names = [], {}
     for match in _FOUND.finditer(text):
         kind = match.lastgroup
         if kind != "name":
-            yield match.start(kind), match.end(kind), kind
+            found.append((match.start(kind), match.end(kind), kind))
             continue
         given = "she" if match["she"] is not None else "he"
         parts = list(re.finditer(r"\S+", match["name"]))
         for part, kind in zip(parts, (given, "family") if len(parts) == 2 else ("family",)):
             begin = match.start("name")
-            yield begin + part.start(), begin + part.end(), kind
+            found.append((begin + part.start(), begin + part.end(), kind))
+            names.setdefault(known_as(kind, part[0]), kind)
+        if len(parts) == 2:
+            names.setdefault(tuple(known_as(given, part[0]) for part in parts), given)
+    at = 0
+    for value in found:
+        if names:
+            yield from _mentions(text, at, value[0], names)
+        yield value
+        at = value[1]
+    if names:
+        yield from _mentions(text, at, len(text), names)
+
+
+def _mentions(text: str, begin: int, end: int, names: dict) -> Iterator[tuple[int, int, str]]:
+    """Where a part of a text mentions the names; within a full name, that name tells the kinds of its words."""
+    family_at = -1
+    for word in _NAME_WORD.finditer(text, begin, end):
+        name = known_as("family", word[0])
+        if name not in names:
+            continue
+        kind = "family" if word.start() == family_at else names[name]
+        after = _NAME_WORD.match(text, word.end() + 1, end) if text.startswith(" ", word.end()) else None
+        if after and (given := names.get((name, known_as("family", after[0])))):
+            kind, family_at = given, after.start()
+        yield word.start(), word.end(), kind
+
+
+def known_as(kind: str, written_as: str) -> str:
+    """The value that decides on the surrogate: a name is the same one in capitals."""
+    return written_as.capitalize() if kind in _NAME_KINDS else written_as
 
 
 def surrogate(key: bytes, kind: str, value: str, draw: int) -> str:
@@ -80,11 +115,10 @@ def surrogate(key: bytes, kind: str, value: str, draw: int) -> str:
         numbers, found = divmod(numbers, count)
         return found
 
-    if kind in ("she", "he", "family"):
+    if kind in _NAME_KINDS:
         parts = {k: v.split() for k, v in _SYLLABLES["cyrillic" if re.search("[а-яА-Я]", value) else "latin"].items()}
         middle = [parts["middle"][pick(10)] for _ in range((kind == "family") + draw // 4)]
-        name = "".join([parts["begin"][pick(20)], *middle, parts[kind][pick(len(parts[kind]))]])
-        return name.upper() if value.isupper() else name
+        return "".join([parts["begin"][pick(20)], *middle, parts[kind][pick(len(parts[kind]))]])
     if kind == "ip":
         return ".".join(str(1 + pick(254)) for _ in range(4))
     kept = {"mail": r"@|\.[\w-]+\.[\w-]+$", "phone": r"^(?:\+\d{1,3}|1)(?=[ .(-])", "card": r"^(?:2\d{3}|\d)", "key": "^AKIA"}.get(kind)
@@ -162,7 +196,7 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key:
             rows, found = [], []
             for row, content in enumerate(batch.column(1)):
                 content = content.as_py() or ""
-                for kind, value in sorted({(kind, content[a:b]) for a, b, kind in find_personal_data(content)}):
+                for kind, value in sorted({(kind, known_as(kind, content[a:b])) for a, b, kind in find_personal_data(content)}):
                     rows.append(row)
                     found.append((kind, value))
             kinds, values = zip(*found) if found else ((), ())
@@ -178,7 +212,9 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key:
                 if made:
                     known = {(m["kind"], m["value"]): m["surrogate"] for m in made}
                     for begin, end, kind in find_personal_data(content):
-                        out += [content[at:begin], known[kind, content[begin:end]]]
+                        value = content[begin:end]
+                        new = known[kind, known_as(kind, value)]
+                        out += [content[at:begin], new.upper() if kind in _NAME_KINDS and value.isupper() else new]
                         at, count = end, count + 1
                 texts.append("".join([*out, content[at:]]))
                 counts.append(count)
