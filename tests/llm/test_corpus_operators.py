@@ -204,6 +204,16 @@ def test_classifiers_on_texts_they_have_not_seen(spark):
         assert sum(r.predicted == labels[r.doc_id][column] for r in held_out) / len(held_out) > 0.95
 
 
+def test_toxicity_counts_every_text_and_joins_large_models(spark):
+    texts = ["calm words here"] * 6 + ["vile words there"] * 6 + ["calm"] * 30 + [None]
+    rows = spark.createDataFrame([(1 if 6 <= i < 12 else 0 if i < 6 else -1, t) for i, t in enumerate(texts)], "label int, text string")
+    leads = toxicity.fit_leads(rows)
+    counted = toxicity._counted(rows).agg(F.max("texts")).first()[0]
+    assert counted == 36 and leads.count() > 0
+    sent, joined = (sorted(map(str, toxicity.compare_texts(rows, leads, n).collect())) for n in (10**6, 0))
+    assert sent == joined and len(sent) == len(texts)
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><ul><li><a href="/">Home</a>
       <li><a href="/b">More</a></ul></nav><div class="ad">Buy this.</div><article><h1>A heading here</h1><p>First &amp; longer

@@ -3,7 +3,7 @@
 Each model gives a word's probability letter group by letter group: its first
 letters, then more of them, then the whole word.  At every step the counts of the
 class are discounted and the mass so won is spread by counts that both classes
-share: in how many texts an expression occurs, whichever the class (interpolated
+share: in how many of all texts, labelled or not, an expression occurs (interpolated
 Kneser-Ney smoothing).  What is rare is thus judged alike by both models, and only
 what one class clearly prefers tells them apart.
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.labelled_rows import fit_logistic, fold_of, labelled_sample, probability
+from tidemark.llm.labelled_rows import fit_logistic_by_task, fold_of, probability, with_labels
 from tidemark.llm.text_buffers import LOWER_ASCII, TextSlice, Words, mixed, span_hashes, text_slices, words_of
 from tidemark.llm.work_tables import written
 from tidemark.llm.workers import map_batches
@@ -33,10 +33,10 @@ DISCOUNT = 3
 # Words in the passages that are looked for: single words and short runs.
 PASSAGES = (1, 4)
 
-# At most this many labelled texts are counted, and this many of the most frequent
-# expressions kept; texts and expressions beyond that change little.
-LABELLED_TEXTS = 50_000
-EXPRESSIONS = 400_000
+# Models of up to this many expressions are sent to every task; larger ones are
+# joined to the expressions of blocks of 2 ** BLOCK_BITS texts.
+SENT_EXPRESSIONS = 4_000_000
+BLOCK_BITS = 8
 
 _ROOT = 0
 
@@ -92,8 +92,10 @@ class Model(NamedTuple):
         return rows
 
 
-def _counted(sample: DataFrame) -> DataFrame:
-    """In how many toxic and in how many ordinary texts each expression occurs."""
+def _counted(rows: DataFrame) -> DataFrame:
+    """In how many toxic, ordinary and other texts each expression occurs; ``label`` is 1, 0 or another number."""
+
+    kinds = ["toxic", "ordinary", "texts"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,48 +110,73 @@ def _counted(sample: DataFrame) -> DataFrame:
                     number, first, which = np.unique(step, return_index=True, return_inverse=True)
                     held, text = np.divmod(np.unique(which * len(part) + row), len(part))
                     toxic, ordinary = (np.bincount(held[label[text] == k], minlength=len(number)) for k in (1, 0))
-                    columns = [number, begin[first], toxic, ordinary]
-                    yield pa.record_batch(list(map(pa.array, columns)), names=["number", "begin", "toxic", "ordinary"])
+                    columns = [number, begin[first], toxic, ordinary, np.bincount(held, minlength=len(number))]
+                    yield pa.record_batch(list(map(pa.array, columns)), names=["number", "begin", *kinds])
                     begin = step
 
-    counted = map_batches(sample, count, "number bigint, begin bigint, toxic bigint, ordinary bigint")
-    return counted.groupBy("number", "begin").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    counted = map_batches(rows, count, "number bigint, begin bigint, toxic bigint, ordinary bigint, texts bigint")
+    return counted.groupBy("number", "begin").agg(*(F.sum(kind).alias(kind) for kind in kinds))
 
 
-def fit_model(sample: DataFrame, at_most: int = EXPRESSIONS) -> Model:
-    """Both language models, from labelled texts, reduced to what tells them apart."""
-    counted = written(_counted(sample), "expressions")
+def fit_leads(rows: DataFrame) -> DataFrame:
+    """Both language models, from all texts, reduced to what tells them apart: ``number`` and ``lead``."""
+    counted = written(_counted(rows), "expressions")
     kept = {kind: F.greatest(F.col(kind) - DISCOUNT, F.lit(0)) for kind in ("toxic", "ordinary")}
     followed = counted.groupBy("begin").agg(
-        F.sum(F.col("toxic") + F.col("ordinary")).alias("all"),
+        F.sum("texts").alias("all"),
         *(F.sum(kind).alias(f"all_{kind}") for kind in kept),
         *(F.sum(own).alias(f"kept_{kind}") for kind, own in kept.items()),
     )
 
     def likelihood(kind: str) -> Column:
-        shared = (F.col("toxic") + F.col("ordinary")) / F.col("all")
+        shared = F.col("texts") / F.col("all")
         everything = F.col(f"all_{kind}")
         won = everything - F.col(f"kept_{kind}")
         return F.when(everything == 0, shared).otherwise((kept[kind] + won * shared) / everything)
 
     frequent = counted.where(F.col("toxic") + F.col("ordinary") > DISCOUNT)
-    frequent = frequent.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "number").limit(at_most)
     lead = F.log(likelihood("toxic") / likelihood("ordinary"))
-    leads = frequent.join(followed, "begin").select("number", lead.alias("lead"))
-    found = leads.toArrow().sort_by("number")
-    return Model(found["number"].to_numpy(), found["lead"].to_numpy())
+    return written(frequent.join(followed, "begin").select("number", lead.alias("lead")), "expression-leads")
+
+
+def _model(leads: pa.Table) -> Model:
+    leads = leads.sort_by("number")
+    return Model(leads["number"].to_numpy(), leads["lead"].to_numpy())
+
 
+def compare_texts(rows: DataFrame, leads: DataFrame, at_most_sent: int = SENT_EXPRESSIONS) -> DataFrame:
+    """The rows with ``leads``, what ``Model.compare`` finds in their column ``text``."""
+    columns, at = rows.columns, rows.columns.index("text")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), "leads array<double>"])
 
-def _compared(rows: DataFrame, model) -> tuple[np.ndarray, np.ndarray]:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batch: pa.RecordBatch, model: Model) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batch.column(at)):
+            found = pa.array(list(model.compare(part)), pa.list_(pa.float64()))
+            here = batch.slice(part.first, len(part)).columns[: len(columns)]
+            yield pa.record_batch([*here, found], names=[*columns, "leads"])
+
+    if leads.count() <= at_most_sent:
+        model = rows.sparkSession.sparkContext.broadcast(_model(leads.toArrow()))
+        return map_batches(rows, lambda batches: (b for batch in batches for b in compared(batch, model.value)), schema)
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                leads = pa.array(list(model.value.compare(part)), pa.list_(pa.float64()))
-                yield pa.record_batch([batch.column(0)[part.first : part.first + len(part)], leads], names=["label", "leads"])
+                words, steps = expressions(part)
+                block = np.repeat(batch.column(0)[part.first : part.first + len(part)].to_numpy(), np.diff(words.before))
+                for one in np.unique(block):
+                    numbers = np.unique(np.concatenate([step[block == one] for step in steps]))
+                    yield pa.record_batch([pa.array(np.full(len(numbers), one)), pa.array(numbers)], names=["block", "number"])
+
+    def compare_block(texts: pa.Table, known: pa.Table) -> pa.Table:
+        model = _model(known)
+        return pa.Table.from_batches([b for batch in texts.to_batches() for b in compared(batch, model)])
 
-    found = map_batches(rows, compare, "label int, leads array<double>").toArrow()
-    leads = np.array(found["leads"].to_pylist(), dtype=float).reshape(-1, 1 + len(PASSAGES))
-    return leads, found["label"].to_numpy()
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("text block")
+    blocks = written(rows.select("*", block), "text-blocks")
+    of_block = map_batches(blocks.select("text block", "text"), needed, "block bigint, number bigint").distinct()
+    known = of_block.join(leads, "number").groupBy("block")
+    return blocks.groupBy("text block").cogroup(known).applyInArrow(compare_block, schema)
 
 
 def score_toxicity(
@@ -159,36 +186,35 @@ def score_toxicity(
     folds: int = 3,
     held_out: int = 1,
     threshold: float = 0.7,
-    labelled_texts: int = LABELLED_TEXTS,
     text: str = "text",
     key: str = "doc_id",
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """How likely each whole text is toxic.
 
-    The models learn from at most ``labelled_texts`` labelled documents, none of
-    them in the fold ``held_out``; a quarter of these turns leads into
-    probabilities.  Returns the key with ``held_out``, ``score`` (0 to 1) and
-    ``predicted`` (1 from ``threshold`` on).  Null texts are scored like empty
+    The models learn from all labelled documents outside the fold ``held_out``; a
+    quarter of these turns leads into probabilities.  Returns the key with
+    ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on),
+    and the columns ``carried`` as they are.  Null texts are scored like empty
     ones.  Without labelled documents of both kinds every score is 0.5.  Rows that
     repeat a key are scored each; other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    sample = written(labelled_sample(docs, labels, label, labelled_texts, folds, held_out, text, key), "labelled-texts")
-    model = context.broadcast(fit_model(sample.where("part > 0").select("label", "text")))
-    leads, known = _compared(sample.where("part = 0").select("label", "text"), model)
-    line = fit_logistic(leads, known) if len(set(known.tolist())) == 2 else np.zeros(2 + len(PASSAGES))
+    known = with_labels(docs, labels, label, folds, held_out, text, key)
+    leads = fit_leads(known.select(F.when(F.col("part") > 0, F.col("label")).otherwise(-1).alias("label"), "text"))
+    trial = written(compare_texts(known.where("part = 0").select("label", "text"), leads).select("label", "leads"), "known-leads")
+    both = trial.agg(F.count_distinct("label")).first()[0] == 2
+    line = fit_logistic_by_task(trial, 1 + len(PASSAGES)) if both else np.zeros(2 + len(PASSAGES))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(2)):
-                scores = probability(model.value.compare(part) @ line[:-1] + line[-1])
-                here = slice(part.first, part.first + len(part))
-                predicted = pa.array((scores >= threshold).astype(np.int32))
-                yield pa.record_batch(
-                    [batch.column(0)[here], batch.column(1)[here], pa.array(scores), predicted],
-                    names=[key, "held_out", "score", "predicted"],
-                )
-
-    kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(key, (fold_of(key, folds) == held_out).alias("held_out"), text)
-    return map_batches(rows, score, f"`{key}` {kind}, held_out boolean, score double, predicted int")
+            found = np.array(batch.column(2).to_pylist(), dtype=float).reshape(-1, 1 + len(PASSAGES))
+            scores = probability(found @ line[:-1] + line[-1])
+            predicted = pa.array((scores >= threshold).astype(np.int32))
+            columns = [batch.column(0), batch.column(1), pa.array(scores), predicted, *batch.columns[3:]]
+            yield pa.record_batch(columns, names=[key, "held_out", "score", "predicted", *carried])
+
+    kept = [F.col(name).alias(f"carried {i}") for i, name in enumerate(carried)]
+    rows = docs.select(F.col(key).alias("key"), (fold_of(key, folds) == held_out).alias("held_out"), F.col(text).alias("text"), *kept)
+    compared = compare_texts(rows, leads).select("key", "held_out", "leads", *(f"`carried {i}`" for i in range(len(carried))))
+    types = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in carried)
+    return map_batches(compared, score, f"`{key}` {docs.schema[key].dataType.simpleString()}, held_out boolean, score double, predicted int{types}")
