@@ -173,6 +173,34 @@ def test_exact_duplicates(spark):
         assert (r.keep_id, r.group_size, r.kept, r.text_sha256) == (max(same), len(same), r.doc_id == max(same), sha)
 
 
+def test_stages_take_repeated_rows_once_and_keep_rows_without_id(spark):
+    import corpus_pipeline as stages
+
+    a, b, c, d, e = sentences(5, seed=9)
+    rows = [(1, a), (1, a), (1, a), (2, b), (2, c), (None, d), (None, d), (None, e), (3, e), (4, a + " more")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, source string")
+    once = stages.without_copies(spark, docs, "")
+    expected = {(1, a), (2, b), (2, c), (None, d), (3, e), (4, a + " more")}
+    kept = [(r.doc_id, r.text) for r in once.collect()]
+    assert len(kept) == 6 and set(kept) == expected
+    far = [(r.doc_id, r.text) for r in stages.without_near_copies(spark, once, "").collect()]
+    assert len(far) == 5 and set(far) == expected - {(4, a + " more")}
+    mixed = [(r.doc_id, r.text) for r in stages.mixed_sources(spark, docs, "").collect()]
+    assert mixed and max(map(mixed.count, mixed)) <= 2
+
+
+def test_toxic_rows_go_with_or_without_id(spark, monkeypatch):
+    import corpus_pipeline as stages
+
+    texts = [t + " scoundrel" * (i % 3 == 0) for i, t in enumerate(sentences(600))]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id bigint, toxic int")
+    monkeypatch.setattr(stages, "read_table", lambda *_: labels)
+    without_id = [(None, "A kind text"), (None, texts[0])]
+    docs = spark.createDataFrame([*enumerate(texts), *without_id], "doc_id bigint, text string")
+    kept = stages.without_toxic(spark, docs, "")
+    assert [r.text for r in kept.where("doc_id is null").collect()] == ["A kind text"] and kept.columns == docs.columns
+
+
 def test_text_statistics(spark):
     run = "a b c d e f g h"
     texts = [f"{run} i {run}\n{run}", "x\n\nx\n \n x", "#a *b |c|", None]
