@@ -4,7 +4,7 @@ Each model gives a word's probability letter group by letter group: its first
 letters, then more of them, then the whole word.  At every step the counts of the
 class are discounted and the mass so won is spread by counts that both classes
 share: in how many of all texts, labelled or not, an expression occurs (interpolated
-Kneser-Ney smoothing).  What is rare is thus judged alike by both models, and only
+absolute discounting).  What is rare is thus judged alike by both models, and only
 what one class clearly prefers tells them apart.
 
 The two log-likelihoods are compared per word: over the whole text, and over the
