@@ -87,29 +87,55 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
+_PRIME = np.uint64((1 << 31) - 1)
+_BASES = (0x2545F491, 0x1B873593)
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64)) % _PRIME
+
+
+def _folded(values: np.ndarray) -> np.ndarray:
+    """Values below 2**62 brought near the prime; equal modulo it."""
+    return (values & _PRIME) + (values >> np.uint64(31))
 
 
 @functools.lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each base its powers 0, 1, ..., ``size`` modulo the prime, and their inverses."""
     tables = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        table = np.full(size + 1, base, dtype=np.uint64)
-        table[0] = 1
-        tables.append(np.cumprod(table, dtype=np.uint64))
-    return tuple(tables)
+    for base in _BASES:
+        pair = []
+        for step in (base, pow(base, -1, int(_PRIME))):
+            table = np.ones(1, dtype=np.uint64)
+            while len(table) <= size:
+                table = np.concatenate((table, table * np.uint64(pow(step, len(table), int(_PRIME))) % _PRIME))
+            pair.append(table[: size + 1])
+        tables.append(tuple(pair))
+    return tables
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span; equal spans hash alike wherever they stand."""
+    """A 64-bit hash of each byte span; equal spans hash alike wherever they stand.
+
+    Two polynomials modulo a prime tell the spans apart.  One modulo 2**64 would be
+    cheaper, but texts as short as a thousand letters defeat it whatever its base.
+    """
     size = SLICE_BYTES
     while size < len(data):
         size *= 2
-    powers, inverses = _powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    values = _BYTE_VALUES[data]
+    found = (ends - starts).astype(np.uint64)
+    for powers, inverses in _powers(size):
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_folded(values * powers[: len(data)]), out=sums[1:])
+        found = mixed(found) ^ ((sums[ends] - sums[starts]) % _PRIME * inverses[starts] % _PRIME)
+    return mixed(found)
+
+
+def distinct_spans(data: np.ndarray, starts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct spans of a buffer that is cut without gaps at ``starts``, and which one each span is."""
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
+    spans = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    return spans.dictionary.to_pylist(), spans.indices.to_numpy()
 
 
 # Classes of characters, as the split pattern of byte-level BPE sees them.

@@ -18,11 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.bpe_vocabulary import Neighbours, Vocabulary, read_ranks
-from tidemark.llm.text_buffers import TextSlice, pieces_of, span_hashes, text_slices
-from tidemark.llm.workers import broadcast_file, map_batches
+from tidemark.llm.text_buffers import TextSlice, distinct_spans, pieces_of, text_slices
+from tidemark.llm.workers import map_batches
 
 # What a worker remembers before it starts afresh.
 REMEMBERED_PIECES = 600_000
@@ -72,18 +73,20 @@ class Transducer:
         if len(self._states) > REMEMBERED_STATES:
             self._forget()
         steps, states = self._steps, self._states
-        before, trail = b"", [(0, ())]
+        # The state after each byte of a piece, and how many tokens were emitted until then.
+        before, emitted, trail = b"", [], [(0, 0)]
         for piece in pieces:
             shared = len(commonprefix((before, piece)))
             del trail[shared + 1 :]
-            number, emitted = trail[-1]
+            number, count = trail[-1]
+            del emitted[count:]
             for byte in piece[shared:]:
                 key = number << 8 | byte
                 number, tokens = steps.get(key) or self._step(key)
                 emitted += tokens
-                trail.append((number, emitted))
+                trail.append((number, len(emitted)))
             before = piece
-            yield emitted + states[number].tokens_before(len(states[number].pending))
+            yield (*emitted, *states[number].tokens_before(len(states[number].pending)))
 
     def _step(self, key: int) -> tuple[int, tuple[int, ...]]:
         pending, last, previous, open_ = self._states[key >> 8]
@@ -127,25 +130,20 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._transducer = Transducer(vocabulary)
-        self._known: dict[int, tuple[int, ...]] = {}
+        self._known: dict[bytes, tuple[int, ...]] = {}
         self._bytes = {i: token for token, i in vocabulary.ids.items()}
 
     def encode(self, part: TextSlice) -> Iterator[list[int]]:
         """The token ids of each text of a slice."""
         starts = pieces_of(part)
-        ends = np.append(starts[1:], len(part.data))
-        keys, first, which = np.unique(span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
+        pieces, which = distinct_spans(part.data, starts)
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
-        known, data = self._known, part.data.tobytes()
-        new = sorted(
-            (data[begin:end], key)
-            for key, begin, end in zip(keys.tolist(), starts[first].tolist(), ends[first].tolist())
-            if key not in known
-        )
-        known.update(zip((key for _, key in new), self._transducer.encode(piece for piece, _ in new)))
-        tokens = np.empty(len(keys), dtype=object)
-        tokens[:] = [known[key] for key in keys.tolist()]
+        known = self._known
+        new = sorted(piece for piece in pieces if piece not in known)
+        known.update(zip(new, self._transducer.encode(new)))
+        tokens = np.empty(len(pieces), dtype=object)
+        tokens[:] = [known[piece] for piece in pieces]
         borders = np.searchsorted(starts, part.offsets).tolist()
         for begin, end in zip(borders, borders[1:]):
             yield list(chain.from_iterable(tokens[which[begin:end]]))
@@ -163,9 +161,15 @@ class Codec:
         yield decoder.decode(b"", final=True)
 
 
+def _broadcast_vocabulary(spark: SparkSession, ranks_file: str) -> Broadcast:
+    """The vocabulary with its merges, which are worked out once for all workers."""
+    with open(ranks_file, "rb") as file:
+        return spark.sparkContext.broadcast(read_ranks(file.read()))
+
+
 @functools.lru_cache(maxsize=2)
-def _codec(ranks: bytes) -> Codec:
-    return Codec(read_ranks(ranks))
+def _codec(vocabulary: Broadcast) -> Codec:
+    return Codec(vocabulary.value)
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -177,10 +181,10 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", key: str
     columns are ignored.  ``ranks_file`` is read on the driver and sent along
     with the tasks.
     """
-    ranks = broadcast_file(docs.sparkSession, ranks_file)
+    vocabulary = _broadcast_vocabulary(docs.sparkSession, ranks_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        codec = _codec(vocabulary)
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 ids, decoded = [], []
@@ -203,10 +207,10 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", key: str
 
 def decode_ids(encoded: DataFrame, ranks_file: str, ids: str = "ids", key: str = "doc_id") -> DataFrame:
     """The text of every row of token ids, as ``text`` beside the key; null ids give an empty text."""
-    ranks = broadcast_file(encoded.sparkSession, ranks_file)
+    vocabulary = _broadcast_vocabulary(encoded.sparkSession, ranks_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        codec = _codec(vocabulary)
         for batch in batches:
             texts = ["".join(codec.decode(found or ())) for found in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=[key, "text"])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.llm.bpe_vocabulary import Neighbours, Vocabulary, read_json
-from tidemark.llm.text_buffers import TextSlice, pieces_of, span_hashes, text_slices
+from tidemark.llm.text_buffers import TextSlice, distinct_spans, pieces_of, text_slices
 from tidemark.llm.workers import broadcast_file, map_batches
 
 # Pieces whose counts a worker remembers; beyond that it starts afresh.
@@ -34,7 +34,7 @@ class PrefixCounts:
         self._longest = vocabulary.longest
         self._stands = Neighbours(vocabulary)
         self._special = vocabulary.special
-        self._totals: dict[int, int] = {}
+        self._totals: dict[bytes, int] = {}
 
     def of_pieces(self, pieces: Iterable[bytes]) -> Iterator[list[int]]:
         """For each piece the counts of its prefixes of 0, 1, 2, ... bytes.
@@ -62,16 +62,14 @@ class PrefixCounts:
         starts = pieces_of(part, self._special)
         if not len(starts):
             return starts, np.zeros(0, np.int64)
-        ends = np.append(starts[1:], len(part.data))
-        keys, first, which = np.unique(span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
-        keys = keys.tolist()
+        pieces, which = distinct_spans(part.data, starts)
         if len(self._totals) > REMEMBERED_PIECES:
             self._totals.clear()
-        totals, data = self._totals, part.data.tobytes()
-        new = sorted((data[starts[at] : ends[at]], key) for key, at in zip(keys, first.tolist()) if key not in totals)
-        for (piece, key), counts in zip(new, self.of_pieces(piece for piece, _ in new)):
-            totals[key] = 1 if piece == self._special else counts[-1]
-        return starts, np.fromiter(map(totals.__getitem__, keys), np.int64, len(keys))[which]
+        totals = self._totals
+        new = sorted(piece for piece in pieces if piece not in totals)
+        for piece, counts in zip(new, self.of_pieces(new)):
+            totals[piece] = 1 if piece == self._special else counts[-1]
+        return starts, np.fromiter(map(totals.__getitem__, pieces), np.int64, len(pieces))[which]
 
     def of_prefixes(self, text: str) -> list[int]:
         """The token count of ``text[:k]`` for k = 0, 1, ..., len(text).
