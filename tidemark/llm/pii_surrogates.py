@@ -187,21 +187,21 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key:
     Returns the key with ``text`` and ``n_replaced``.  Who knows ``secret`` can
     recompute surrogates, so keep it out of the data's reach; the same secret and
     corpus give the same surrogates.  Null and empty texts become empty ones.  Rows
-    that repeat a key are handled each; other columns are ignored.
+    without a key and rows that repeat one are handled each; other columns are ignored.
     """
     secret = secret.encode()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            for row, content in enumerate(batch.column(1)):
+            for row, content in enumerate(batch.column(0)):
                 content = content.as_py() or ""
                 for kind, value in sorted({(kind, known_as(kind, content[a:b])) for a, b, kind in find_personal_data(content)}):
                     rows.append(row)
                     found.append((kind, value))
             kinds, values = zip(*found) if found else ((), ())
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(kinds, pa.string()), pa.array(values, pa.string())]
-            yield pa.record_batch(columns, names=["id", "kind", "value"])
+            columns = [batch.column(1).take(pa.array(rows, pa.int64())), pa.array(kinds, pa.string()), pa.array(values, pa.string())]
+            yield pa.record_batch(columns, names=["row", "kind", "value"])
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,12 +221,15 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key:
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], names=[key, "text", "n_replaced"])
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    found = written(map_batches(rows, find, f"id {kind}, kind string, value string"), "personal-data")
+    # Surrogates come back to the rows by a hash of what the rows hold, since ids may be
+    # missing or repeated.  Rows that share a hash see each other's surrogates, which
+    # changes nothing: a value has the same one everywhere.
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).withColumn("row", F.xxhash64("id", "text"))
+    found = written(map_batches(rows.select("text", "row"), find, "row bigint, kind string, value string"), "personal-data")
     made = _draw_surrogates(found.select("kind", "value").distinct(), secret)
-    of_text = found.distinct().join(made, ["kind", "value"]).groupBy("id").agg(
+    of_text = found.distinct().join(made, ["kind", "value"]).groupBy("row").agg(
         F.collect_list(F.struct("kind", "value", "surrogate")).alias("made")
     )
     return map_batches(
-        rows.join(of_text, "id", "left").select("id", "text", "made"), replace, f"`{key}` {kind}, text string, n_replaced bigint"
+        rows.join(of_text, "row", "left").select("id", "text", "made"), replace, f"`{key}` {kind}, text string, n_replaced bigint"
     )
