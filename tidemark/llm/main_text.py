@@ -27,9 +27,10 @@ TRAINING_ROUNDS = 12
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var".split()
+    "strike strong sub sup time tt u var "
+    "math annotation annotation-xml merror mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
-_SILENT = set("script style noscript template title iframe object svg math select textarea".split())
+_SILENT = set("script style noscript template title iframe object svg select textarea annotation annotation-xml".split())
 # What an opening tag ends when it is still open.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _WITHIN = set("ul ol dl table div section article main aside".split())
