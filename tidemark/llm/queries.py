@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     exact_dedup,
+    fill_in_middle,
+    importance_resampling,
     main_text,
     ngram_join,
     pii_surrogates,
     quality_classifier,
     quality_rules,
+    sentencepiece_codec,
     source_mix,
     token_codec,
     token_counts,
@@ -90,3 +93,29 @@ def surrogates_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its personal data replaced by made-up data of the same kind."""
     secret = os.environ.get("SURROGATE_SECRET", "not secret: for trial runs")
     return pii_surrogates.replace_personal_data(read_table(spark, data_dir, "documents"), secret)
+
+
+def middles_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in its middle, with digests of the result."""
+    outputs = fill_in_middle.fill_in_middle(fill_in_middle.store_frames(read_table(spark, data_dir, "documents")))
+    described = ("n", "form", "prefix_chars", "middle_chars", "sha256")
+    texts = fill_in_middle.restore_texts(outputs, *described)
+    return texts.select(
+        "doc_id", *described[:-1], F.col("sha256").alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256")
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents that is drawn for its likeness to the benchmark's texts."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_resampling.resample(docs, target)
+
+
+def piece_round_trip_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    encoded = sentencepiece_codec.encode_pieces(
+        read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    )
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
