@@ -11,7 +11,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark import schema
 from tidemark.plans import ingest
@@ -130,21 +129,6 @@ def test_standardize_picks_the_fullest_version(spark):
     assert odd.open is None and odd.low is None and odd.vwap is None and odd.volume is None
 
 
-def test_upsert_is_idempotent(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
-    stored = src.standardize_bars(read_table(spark, d, "minute_bars"))
-    polled = ingest.latest_polled_bars(read_table(spark, d, "bar_polls"))
-    once = ingest.upsert_bars(stored, polled)
-    twice = ingest.upsert_bars(once, polled)
-    a = sorted(tuple(r) for r in once.collect())
-    assert a == sorted(tuple(r) for r in twice.collect())
-    keys = once.groupBy("symbol", "timestamp").count().where("count > 1").count()
-    assert keys == 0
-    newest = polled.select("symbol", "timestamp", F.col("close").alias("polled_close"))
-    mismatch = once.join(newest, ["symbol", "timestamp"]).where(F.col("close") != F.col("polled_close")).count()
-    assert mismatch == 0
-
-
 def test_csv_round_trip_is_exact(spark, data_root, scratch):
     clean = src.standardize_bars(read_table(spark, os.path.join(data_root, "odd"), "minute_bars"))
     path = os.path.join(scratch, "bars_csv")

@@ -409,3 +409,103 @@ BACKTEST_REPORT_SQL = _with(
 ) + """
 SELECT symbol, date, split, daily_pnl, product(1e0 + daily_pnl) OVER (PARTITION BY symbol ORDER BY date
   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity_curve FROM daily_split"""
+
+_P1 = _pipeline(cost_bps=1.0)
+
+PORTFOLIO_BACKTEST_SQL = _P1 + """,
+entered AS (SELECT symbol, date, count(first_signal) > 0 AS entry FROM strategy GROUP BY symbol, date),
+portfolio AS (
+  SELECT date, count(*) AS n_symbols, count(*) FILTER (WHERE entry) AS n_entered, avg(daily_pnl) AS portfolio_pnl
+  FROM daily JOIN entered USING (symbol, date) GROUP BY date
+),
+compounded AS (
+  SELECT *, product(1e0 + portfolio_pnl) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS equity_curve FROM portfolio
+)
+SELECT *, equity_curve / greatest(1e0, max(equity_curve) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING)) - 1 AS drawdown
+FROM compounded"""
+
+STRATEGY_COMPARISON_SQL = _P1 + """,
+hold AS (
+  SELECT symbol, date,
+    CASE WHEN count(*) = 1 THEN 0e0 ELSE ln(arg_max(close, timestamp) / arg_min(close, timestamp)) - 0.0001e0 END AS daily_pnl
+  FROM features GROUP BY symbol, date
+),
+compared AS (
+  SELECT symbol, date, split, 'adaptive' AS strategy, daily_pnl FROM daily_split
+  UNION ALL
+  SELECT h.symbol, h.date, d.split, 'session_hold', h.daily_pnl FROM hold h JOIN daily_split d USING (symbol, date)
+),
+compared_rows AS (
+  SELECT symbol, strategy, 'overall' AS split, daily_pnl FROM compared
+  UNION ALL SELECT symbol, strategy, split, daily_pnl FROM compared
+),
+compared_stats AS (""" + _STATS.format(keys="symbol, strategy, split", source="compared_rows") + """
+)
+SELECT symbol, strategy, split, coalesce(n_days, 0) AS n_days, mean_daily, std_daily, ann_return, ann_vol,
+  coalesce(sharpe, 0e0) AS sharpe
+FROM (SELECT DISTINCT symbol FROM features)
+CROSS JOIN (VALUES ('adaptive'), ('session_hold')) s(strategy)
+CROSS JOIN (VALUES ('overall'), ('train'), ('test')) l(split)
+LEFT JOIN compared_stats USING (symbol, strategy, split)"""
+
+_NOISE_OF = """
+  SELECT symbol, minute, date, {n} AS noise_window,
+    CASE WHEN count(move) OVER w = {n} THEN avg(move) OVER w END AS noise
+  FROM slots WINDOW w AS (PARTITION BY symbol, minute ORDER BY date ROWS BETWEEN {n} - 1 PRECEDING AND CURRENT ROW)"""
+
+WALK_FORWARD_BACKTEST_SQL = _P1 + """,
+noises AS (""" + " UNION ALL".join(_NOISE_OF.format(n=n) for n in (10, 15, 20)) + """
+),
+tried AS (
+  SELECT f.*, k.k_base::DOUBLE AS k_base, n.noise_window,
+    k.k_base::DOUBLE * exp(0.15e0 * r.vol_zscore) * n.noise AS width
+  FROM features f JOIN regime r USING (symbol, date) JOIN noises n USING (symbol, date, minute)
+  CROSS JOIN (VALUES (1.8), (2.0), (2.2)) k(k_base)
+  WHERE n.noise IS NOT NULL AND r.vol_zscore IS NOT NULL
+),
+signals AS (
+  SELECT *, CASE WHEN time BETWEEN '10:00:00' AND '15:30:00' THEN
+    CASE WHEN close > open_price * (1 + width) THEN 1e0 WHEN close < open_price * (1 - width) THEN -1e0 END END AS signal
+  FROM tried
+),
+units AS (
+  SELECT *, CASE WHEN time = '16:00:00' THEN 0e0 ELSE coalesce(first_value(signal IGNORE NULLS) OVER w, 0e0) END AS unit
+  FROM signals
+  WINDOW w AS (PARTITION BY symbol, date, k_base, noise_window ORDER BY timestamp ROWS UNBOUNDED PRECEDING)
+),
+unit_bars AS (
+  SELECT *, unit * ret - abs(unit - lag(unit, 1, 0e0) OVER (PARTITION BY symbol, date, k_base, noise_window
+    ORDER BY timestamp)) * 0.0001e0 AS net FROM units
+),
+unit_days AS (
+  SELECT symbol, date, k_base, noise_window, coalesce(sum(net), 0e0) AS unit_pnl FROM unit_bars
+  GROUP BY symbol, date, k_base, noise_window
+),
+months AS (
+  SELECT m.symbol, m.month, median(r.prev_rv) AS month_target
+  FROM (SELECT DISTINCT symbol, date_trunc('month', date)::DATE AS month FROM regime) m
+  JOIN regime r ON r.symbol = m.symbol AND r.date < m.month GROUP BY m.symbol, m.month
+),
+month_days AS (
+  SELECT m.symbol, m.month, u.date, u.k_base, u.noise_window, coalesce(u.unit_pnl
+    * least(month_target / (r.prev_rv + 1e-8), CASE WHEN month_target / r.prev_rv IS NOT NULL THEN 2e0 END)
+    * CASE WHEN r.prev_rv > 2 * month_target THEN 0.5e0 ELSE 1e0 END, 0e0) AS daily_pnl
+  FROM months m JOIN unit_days u ON u.symbol = m.symbol AND u.date < m.month + INTERVAL 1 MONTH
+  JOIN regime r ON r.symbol = u.symbol AND r.date = u.date
+),
+month_means AS (
+  SELECT symbol, month, k_base, noise_window, avg(daily_pnl) AS mean_pnl FROM month_days WHERE date < month GROUP BY ALL
+),
+ties AS (
+  SELECT * FROM month_means
+  QUALIFY mean_pnl >= max(mean_pnl) OVER (PARTITION BY symbol, month) - 1e-12
+),
+picks AS (
+  SELECT * FROM ties QUALIFY row_number() OVER (PARTITION BY symbol, month ORDER BY k_base, noise_window) = 1
+),
+walked AS (
+  SELECT d.* FROM month_days d JOIN picks USING (symbol, month, k_base, noise_window) WHERE d.date >= d.month
+)
+SELECT symbol, date, k_base, noise_window, daily_pnl,
+  product(1e0 + daily_pnl) OVER (PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING) AS equity_curve
+FROM walked"""

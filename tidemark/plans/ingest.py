@@ -102,28 +102,11 @@ def bars_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_polled_bars(polls: DataFrame) -> DataFrame:
-    """Per ``(symbol, timestamp)`` the version from the latest poll, with prices
-    cleaned; rows whose close is then NULL are dropped."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in schema.BAR_COLUMNS[2:]]), "polled_at")
+    """Per ``(symbol, timestamp)`` the version from the latest poll and its ``polled_at``,
+    with prices cleaned; rows whose close is then NULL are dropped."""
+    latest = F.max_by(F.struct(*[F.col(c) for c in [*schema.BAR_COLUMNS[2:], "polled_at"]]), "polled_at")
     per_key = polls.groupBy("symbol", "timestamp").agg(latest.alias("_b"))
-    bars = per_key.select("symbol", "timestamp", *[F.col("_b")[c].alias(c) for c in schema.BAR_COLUMNS[2:]])
-    return src.clean_values(bars).where(F.col("close").isNotNull())
-
-
-def upsert_bars(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Stored rows whose key has no update, plus every update (an anti-join and a union)."""
-    kept = stored.join(updates.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
-    return kept.unionByName(updates.select(*schema.BAR_COLUMNS))
-
-
-def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge live-polled bars into the stored table, the latest polled version winning.
-
-    The merged table is written as a new version of the stored table; merging
-    the same polls again gives the same rows."""
-    stored = stored_clean_bars(spark, data_dir)
-    polled = latest_polled_bars(read_table(spark, data_dir, "bar_polls"))
-    return store_bars(spark, upsert_bars(stored, polled), "clean_bars_merged")
+    return src.clean_values(per_key.select("symbol", "timestamp", "_b.*")).where(F.col("close").isNotNull())
 
 
 def sample_bars_download(spark: SparkSession, data_dir: str) -> DataFrame:

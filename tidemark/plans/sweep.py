@@ -159,20 +159,15 @@ def sweep_sessions(features: DataFrame, grid: Sequence[tuple], keys: Sequence[st
     return stacked.select(*keys, "date", "_g.*").where(F.col("present")).drop("present")
 
 
-def sweep_metrics(features: DataFrame, grid: Sequence[tuple], keys: Sequence[str] = SERIES,
-                  params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
-    """One row per series and grid point with the seventeen run metrics.  A
-    series without surviving bars still gets its rows (net return 0.0, other
-    metrics NULL)."""
-    keys = list(keys)
-    sessions = sweep_sessions(features, grid, keys, params)
+def session_metrics(sessions: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The seventeen run metrics per series and grid point, from rows as :func:`sweep_sessions` gives them."""
     p = F.col("daily_pnl")
     win = (p > 0).cast("double")
 
     def on(split: str, c: Column) -> Column:
         return F.when(F.col("split") == split, c)
 
-    agg = sessions.groupBy(*keys, *GRID_COLUMNS).agg(
+    return sessions.groupBy(*keys, *GRID_COLUMNS).agg(
         F.avg(F.col("has_entry").cast("double")).alias("days_with_entry_rate"),
         F.try_divide(F.sum("pos_size_sum"), F.sum("pos_size_bars")).alias("avg_pos_size"),
         F.sum(p).alias("net_strategy_return"),
@@ -191,6 +186,15 @@ def sweep_metrics(features: DataFrame, grid: Sequence[tuple], keys: Sequence[str
         F.min(on("test", p)).alias("test_worst_day"),
         F.max(on("test", p)).alias("test_best_day"),
     )
+
+
+def sweep_metrics(features: DataFrame, grid: Sequence[tuple], keys: Sequence[str] = SERIES,
+                  params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
+    """One row per series and grid point with the seventeen run metrics.  A
+    series without surviving bars still gets its rows (net return 0.0, other
+    metrics NULL)."""
+    keys = list(keys)
+    agg = session_metrics(sweep_sessions(features, grid, keys, params), keys)
     grid_rows = F.array(
         *[
             F.struct(

@@ -16,6 +16,7 @@ DECLARED = {
     "minute_bars": schema.BARS,
     "trade_ticks": schema.TICKS,
     "bar_polls": schema.POLLS,
+    "poll_history": schema.POLLS,
     "bar_csv_lines": schema.CSV_LINES,
     "param_sets": schema.PARAM_SETS,
     "backtest_requests": schema.BACKTEST_REQUESTS,

@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 
 from tidemark import schema
 from tidemark.functions.columns import session_date
+from tidemark.params import StrategyParams
 from tidemark.plans.tables import clean_bars
 from tidemark.session import new_output_dir
 from tidemark.streaming import holding, live
@@ -37,9 +38,13 @@ def poll_source(data_dir: str) -> tuple[str, str]:
 
 
 def run_session_bars(spark: SparkSession, polls: tuple[str, str | None], out: str, files_per_trigger: int = 1,
-                     on_batch=None) -> None:
+                     on_batch=None, trigger: dict | None = None) -> None:
     """Stream polls into the keyed session-bars store at ``out``.  ``on_batch``
-    (micro-batch rows, batch id) runs after each batch is stored."""
+    (micro-batch rows, batch id) runs after each batch is stored.
+
+    By default the stream takes what is there and ends.  With a ``trigger`` such as
+    ``{"processingTime": "60 seconds"}`` it goes on polling at that interval until the
+    query is stopped, as in live trading."""
     store = f"{out}/session_bars"
     stream = live.read_poll_stream(spark, *polls, files_per_trigger=files_per_trigger)
     state = live.session_bars_state(stream)
@@ -54,7 +59,7 @@ def run_session_bars(spark: SparkSession, polls: tuple[str, str | None], out: st
         state.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/checkpoint_bars")
         .foreachBatch(per_batch)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     query.awaitTermination()
@@ -123,12 +128,15 @@ class DayContexts:
 
 
 def run_live_targets(spark: SparkSession, polls: tuple[str, str | None], clean: DataFrame, out: str,
-                     files_per_trigger: int = 1) -> None:
+                     files_per_trigger: int = 1, params: StrategyParams = live.LIVE_PARAMS,
+                     trigger: dict | None = None) -> None:
     """Stream polls; after storing each batch's bars, evaluate the touched symbols'
-    latest live day over its cached context and append their latest targets."""
+    latest live day over its cached context and append their latest targets.
+
+    ``trigger`` is as for :func:`run_session_bars`."""
     targets = f"{out}/targets"
     _ensure_table(spark, targets, live.TARGETS)
-    contexts = DayContexts(spark, out, clean)
+    contexts = DayContexts(spark, out, clean, params)
 
     def evaluate(df: DataFrame, batch_id: int) -> None:
         # The latest live day of each touched symbol, which a late file doesn't change.
@@ -143,13 +151,14 @@ def run_live_targets(spark: SparkSession, polls: tuple[str, str | None], clean:
         first = live.first_polled_days(all_bars)
         ctx = contexts.for_days(latest, all_bars.select(*schema.BAR_COLUMNS), first, stored, batch_id)
         snap = day_bars.withColumn("snap", F.lit(batch_id))
-        result = live.evaluate_snapshots(snap.select("symbol", "day", "snap", *schema.BAR_COLUMNS[1:]), *ctx)
+        snap = snap.select("symbol", "day", "snap", *schema.BAR_COLUMNS[1:])
+        result = live.evaluate_snapshots(snap, *ctx, params)
         live.append_once(
             result.where(F.col("_t").isNotNull()).select("symbol", "_t.timestamp", "_t.date", "_t.position_ext"),
             targets, batch_id,
         )
 
-    run_session_bars(spark, polls, out, files_per_trigger, on_batch=evaluate)
+    run_session_bars(spark, polls, out, files_per_trigger, on_batch=evaluate, trigger=trigger)
 
 
 def live_target_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +170,15 @@ def live_target_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_poll_targets(spark: SparkSession, polls: tuple[str, str | None], clean: DataFrame, out: str,
-                     files_per_trigger: int = 1) -> None:
+                     files_per_trigger: int = 1, params: StrategyParams = live.LIVE_PARAMS,
+                     trigger: dict | None = None) -> None:
     """Stream polls into a version log (partitioned by poll day) and append
-    every poll's target, each evaluated over its day's cached context."""
+    every poll's target, each evaluated over its day's cached context.
+
+    ``trigger`` is as for :func:`run_session_bars`."""
     log_path, targets = f"{out}/poll_log", f"{out}/poll_targets"
     _ensure_table(spark, targets, live.POLL_TARGETS)
-    contexts = DayContexts(spark, out, clean)
+    contexts = DayContexts(spark, out, clean, params)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         rel = live.relevant_polls(df).withColumn("day", session_date(F.col("polled_at")))
@@ -184,18 +196,15 @@ def run_poll_targets(spark: SparkSession, polls: tuple[str, str | None], clean:
             .where(F.col("batch_id") <= batch_id)
         )
         first = live.first_polled_days(touched_log, at="polled_at")
-        newest = live.latest_rows(
-            touched_log.select(*schema.BAR_COLUMNS, "polled_at"), ["symbol", "timestamp"], "polled_at"
-        )
-        ctx = contexts.for_days(days, newest.drop("polled_at"), first, touched_log, batch_id)
-        result = live.poll_targets(None, log, first, evaluate, contexts=ctx)
-        live.append_once(result, targets, batch_id)
+        ctx = contexts.for_days(days, live.newest_versions(touched_log), first, touched_log, batch_id)
+        result = live.poll_targets(None, log, first, evaluate, params, ctx)
+        live.append_once(result.where(F.col("timestamp").isNotNull()), targets, batch_id)
 
     stream = live.read_poll_stream(spark, *polls, files_per_trigger=files_per_trigger)
     query = (
         stream.writeStream.option("checkpointLocation", f"{out}/checkpoint_polls")
         .foreachBatch(per_batch)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     query.awaitTermination()

@@ -152,10 +152,10 @@ def append_once(df: DataFrame, path: str, batch_id: int) -> None:
         append_batch(df, path, batch_id)
 
 
-def latest_rows(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """Per key, the row with the greatest ``order`` (replayed repeats collapse)."""
+def latest_rows(df: DataFrame, keys: list[str], *order: str) -> DataFrame:
+    """Per key, the row with the greatest ``order`` (by default the batch; replayed repeats collapse)."""
     cols = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
+    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*(order or ("batch_id",))))
     return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -348,18 +348,24 @@ def poll_targets(history: DataFrame, versions: DataFrame, first_days: DataFrame,
     Sessions before D do not depend on P, so they enter once, through
     :func:`day_contexts` (pass ``contexts`` to reuse ones already built); what
     P changes is day D alone, evaluated per snapshot.  Polls whose snapshot
-    and history give no surviving bar have no row.
+    and history give no surviving bar have no target: their last columns are NULL.
     """
     snap, polls = snapshots_from_versions(versions, evaluate)
     if contexts is None:
-        newest = latest_rows(versions.select(*schema.BAR_COLUMNS, "polled_at"), ["symbol", "timestamp"], "polled_at")
         days = polls.select("symbol", "day").distinct()
-        contexts = day_contexts(history, newest.drop("polled_at"), first_days, days, params)
+        contexts = day_contexts(history, newest_versions(versions), first_days, days, params)
     targets = evaluate_snapshots(snap, *contexts, params)
-    out = polls.join(targets, ["symbol", "day", "snap"], "left").where(F.col("_t").isNotNull())
+    out = polls.join(targets, ["symbol", "day", "snap"], "left")
     return out.select("symbol", "poll_id", "polled_at", "day", "_t.timestamp", "_t.date", "_t.position_ext")
 
 
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Each polled bar as the last poll that returned it saw it; of polls at one time the one
+    with the higher id is later."""
+    rows = versions.select(*schema.BAR_COLUMNS, "polled_at", "poll_id")
+    return latest_rows(rows, ["symbol", "timestamp"], "polled_at", "poll_id").select(*schema.BAR_COLUMNS)
+
+
 def _before_each_day(daily: DataFrame, days: DataFrame, cols: list[str]) -> DataFrame:
     """For each ``(symbol, day)`` of ``days``, the ``cols`` of the latest row of
     ``daily`` dated strictly before it (marker rows, ordered before real rows
