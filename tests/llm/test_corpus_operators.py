@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -232,14 +233,59 @@ def test_classifiers_on_texts_they_have_not_seen(spark):
         assert sum(r.predicted == labels[r.doc_id][column] for r in held_out) / len(held_out) > 0.95
 
 
-def test_toxicity_counts_every_text_and_joins_large_models(spark):
-    texts = ["calm words here"] * 6 + ["vile words there"] * 6 + ["calm"] * 30 + [None]
-    rows = spark.createDataFrame([(1 if 6 <= i < 12 else 0 if i < 6 else -1, t) for i, t in enumerate(texts)], "label int, text string")
+def kneser_ney_leads(texts, discount):
+    """Each word's lead under two Kneser-Ney models of letter groups, from their definition."""
+
+    def groups(word):
+        return word[:4], word[4:7], word[7:]
+
+    seen = {kind: {} for kind in (0, 1)}  # texts by context and group
+    for i, (label, text) in enumerate(texts):
+        for word in (text or "").split():
+            a, b, c = groups(word)
+            for context, group in (((), a), ((a,), b), ((a, b), c)):
+                seen[label].setdefault(context, {}).setdefault(group, set()).add(i)
+    follows = {}  # what a group follows, by its context without the oldest group
+    for kind in seen:
+        for context, found in seen[kind].items():
+            for group, held in found.items():
+                shorter = (len(context), *context[1:])
+                follows.setdefault(shorter, {}).setdefault(group, set()).update([context[0]] if context else held)
+
+    def probability(kind, context, group):
+        counts = {g: len(held) for g, held in seen[kind].get(context, {}).items()}
+        shared = follows.get((len(context), *context[1:]), {})
+        backoff = len(shared.get(group, ())) / (sum(map(len, shared.values())) or 1)
+        if not counts:
+            return backoff
+        all_ = sum(counts.values())
+        won = sum(min(n, discount) for n in counts.values())
+        return (max(counts.get(group, 0) - discount, 0) + won * backoff) / all_
+
+    def lead(word):
+        a, b, c = groups(word)
+        steps = [((), a), ((a,), b), ((a, b), c)]
+        return sum(math.log(probability(1, *s) / probability(0, *s)) for s in steps)
+
+    return lead
+
+
+def test_toxicity_is_kneser_ney(spark):
+    chance = random.Random(12)
+    stems, ends = ["calm", "vile", "word", "viler", "trashcan", "reading"], ["", "s", "ing", "ingly", "ment", "mentless"]
+    texts = []
+    for i in range(120):
+        words = [chance.choice(stems[: 5 + i % 2]) + chance.choice(ends) for _ in range(chance.randint(0, 9))]
+        texts.append((int("vile" in " ".join(words) and i % 3 > 0), " ".join(words) or None))
+    rows = spark.createDataFrame(texts, "label int, text string")
     leads = toxicity.fit_leads(rows)
-    counted = toxicity._counted(rows).agg(F.max("texts")).first()[0]
-    assert counted == 36 and leads.count() > 0
-    sent, joined = (sorted(map(str, toxicity.compare_texts(rows, leads, n).collect())) for n in (10**6, 0))
-    assert sent == joined and len(sent) == len(texts)
+    lead = kneser_ney_leads(texts, toxicity.DISCOUNT)
+    sent, joined = (toxicity.compare_texts(rows, leads, n).collect() for n in (10**6, 0))
+    assert sorted(map(str, sent)) == sorted(map(str, joined))
+    for r in sent:
+        words = (r.text or "").split()
+        assert r.leads[0] == pytest.approx(sum(map(lead, words)) / max(len(words), 1), abs=1e-9)
+        assert r.leads[1] == pytest.approx(max(map(lead, words), default=0.0), abs=1e-9)
 
 
 def test_main_text(spark):

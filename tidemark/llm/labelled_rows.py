@@ -12,23 +12,27 @@ from pyspark.sql import functions as F
 from tidemark.llm.workers import map_batches
 
 
+SENT_LABELS = 2_000_000
+
+
 def fold_of(key: str, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its key as text, modulo the number of folds."""
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds)).cast("int")
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, text: str, key: str) -> DataFrame:
-    """``text`` of every document, with ``label`` and ``part`` (0 to 3) where it is labelled outside the held-out fold.
+    """``text``, ``label`` and ``part`` (0 to 3) of every document that is labelled outside the held-out fold.
 
-    Only labels 0 and 1 count; documents with both have none.
+    Only labels 0 and 1 count; documents with both are left out.  Up to
+    ``SENT_LABELS`` labels are sent to the documents, more are joined by key.
     """
     one = labels.where(F.col(label).isin(0, 1) & (fold_of(key, folds) != held_out)).groupBy(F.col(key).alias("labelled_key"))
     one = one.agg(F.min(label).cast("int").alias("label"), F.max(label).alias("other")).where("label = other").drop("other")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     part = F.pmod(F.xxhash64(F.lit("part"), F.col("labelled_key")), F.lit(4)).cast("int")
-    return rows.join(one, F.col("key") == F.col("labelled_key"), "left").select(
-        "text", "label", F.when(F.col("label").isNotNull(), part).alias("part")
-    )
+    if labels.count() <= SENT_LABELS:
+        one = F.broadcast(one)
+    return rows.join(one, F.col("key") == F.col("labelled_key")).select("text", "label", part.alias("part"))
 
 
 def labelled_sample(

@@ -1,11 +1,11 @@
-"""Toxicity from two language models, one of toxic and one of ordinary text.
+"""Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-Each model gives a word's probability letter group by letter group: its first
-letters, then more of them, then the whole word.  At every step the counts of the
-class are discounted and the mass so won is spread by counts that both classes
-share: in how many of all texts, labelled or not, an expression occurs (interpolated
-absolute discounting).  What is rare is thus judged alike by both models, and only
-what one class clearly prefers tells them apart.
+Each model reads a word in groups of letters: its first four, the next three, the
+rest.  It gives a group's probability after those before it from the counts of its
+class.  From each count a discount is taken, and the mass so won is spread by the
+shorter context, in which a group counts as often as there are different groups that
+it follows.  These backoff counts are shared by both models, so what is rare is
+judged alike by both, and only what one class clearly prefers tells them apart.
 
 The two log-likelihoods are compared per word: over the whole text, and over the
 passage where toxic language leads most, so that a long text can't hide it.
@@ -41,8 +41,8 @@ BLOCK_BITS = 8
 _ROOT = 0
 
 
-def expressions(part: TextSlice) -> tuple[Words, list[np.ndarray]]:
-    """The words of a slice, and for each step of the model a number for what it has read of each word.
+def expressions(part: TextSlice) -> tuple[Words, tuple[np.ndarray, np.ndarray], list[np.ndarray]]:
+    """The words of a slice, where each begins and ends, and for each step a number for what is read of it.
 
     Symbols around a word are not part of it.
     """
@@ -59,11 +59,11 @@ def expressions(part: TextSlice) -> tuple[Words, list[np.ndarray]]:
         starts, ends = words.starts, words.ends
     read = [span_hashes(data, starts, np.minimum(starts + size, ends)) for size in STEPS]
     read.append(span_hashes(data, starts, ends))
-    return words, [mixed(r + np.uint64(step)).view(np.int64) for step, r in enumerate(read, 1)]
+    return words, (starts, ends), [mixed(r + np.uint64(step)).view(np.int64) for step, r in enumerate(read, 1)]
 
 
 class Model(NamedTuple):
-    """For known expressions, by number, how much more likely the toxic model finds their last step."""
+    """For known expressions, by number, how much more likely the toxic model finds their last group."""
 
     numbers: np.ndarray
     leads: np.ndarray
@@ -71,15 +71,21 @@ class Model(NamedTuple):
     def word_leads(self, steps: list[np.ndarray]) -> np.ndarray:
         total = np.zeros(len(steps[0]))
         if len(self.numbers):
+            before = np.full(len(total), _ROOT, np.int64)
             for step in steps:
-                distinct, which = np.unique(step, return_inverse=True)
-                at = np.minimum(np.searchsorted(self.numbers, distinct), len(self.numbers) - 1)
-                total += np.where(self.numbers[at] == distinct, self.leads[at], 0.0)[which]
+                _, first, which = np.unique(step, return_index=True, return_inverse=True)
+                leads = self._known(~before[first], np.zeros(len(first)))
+                total += self._known(step[first], leads)[which]
+                before = step
         return total
 
+    def _known(self, numbers: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.numbers, numbers), len(self.numbers) - 1)
+        return np.where(self.numbers[at] == numbers, self.leads[at], otherwise)
+
     def compare(self, part: TextSlice) -> np.ndarray:
         """For each text the toxic model's lead per word: over all of it, and in its most toxic passages."""
-        words, steps = expressions(part)
+        words, _, steps = expressions(part)
         sums = np.concatenate(([0.0], np.cumsum(self.word_leads(steps))))
         rows = np.zeros((len(part), 1 + len(PASSAGES)))
         for row, (begin, end) in enumerate(zip(words.before[:-1].tolist(), words.before[1:].tolist())):
@@ -92,51 +98,77 @@ class Model(NamedTuple):
         return rows
 
 
+def _shorter(part: TextSlice, spans: tuple[np.ndarray, np.ndarray], steps: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each step, what is left of the expression and of its context without their oldest group."""
+    starts, ends = spans
+    data = LOWER_ASCII[part.data]
+    second = np.minimum(starts + STEPS[0], ends)
+    middle = mixed(span_hashes(data, second, np.minimum(starts + STEPS[1], ends)) + np.uint64(101)).view(np.int64)
+    rest = mixed(span_hashes(data, second, ends) + np.uint64(102)).view(np.int64)
+    return [(steps[0], np.full_like(middle, 1)), (middle, np.full_like(middle, 2)), (rest, middle)]
+
+
 def _counted(rows: DataFrame) -> DataFrame:
-    """In how many toxic, ordinary and other texts each expression occurs; ``label`` is 1, 0 or another number."""
+    """In how many toxic and ordinary texts each expression occurs after its context ``begin``.
 
-    kinds = ["toxic", "ordinary", "texts"]
+    ``shorter`` and ``shorter_begin`` are both without their oldest group."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                words, steps = expressions(part)
+                words, spans, steps = expressions(part)
                 if not len(words.starts):
                     continue
                 label = batch.column(0)[part.first : part.first + len(part)].to_numpy()
                 row = np.repeat(np.arange(len(part)), np.diff(words.before))
-                begin = np.zeros(len(row), np.int64)
-                for step in steps:
+                begin = np.full(len(row), _ROOT, np.int64)
+                for step, (shorter, shorter_begin) in zip(steps, _shorter(part, spans, steps)):
                     number, first, which = np.unique(step, return_index=True, return_inverse=True)
                     held, text = np.divmod(np.unique(which * len(part) + row), len(part))
-                    toxic, ordinary = (np.bincount(held[label[text] == k], minlength=len(number)) for k in (1, 0))
-                    columns = [number, begin[first], toxic, ordinary, np.bincount(held, minlength=len(number))]
-                    yield pa.record_batch(list(map(pa.array, columns)), names=["number", "begin", *kinds])
+                    counts = [np.bincount(held[label[text] == k], minlength=len(number)) for k in (1, 0)]
+                    columns = [number, begin[first], shorter[first], shorter_begin[first], *counts]
+                    yield pa.record_batch(list(map(pa.array, columns)), names=[*keys, "toxic", "ordinary"])
                     begin = step
 
-    counted = map_batches(rows, count, "number bigint, begin bigint, toxic bigint, ordinary bigint, texts bigint")
-    return counted.groupBy("number", "begin").agg(*(F.sum(kind).alias(kind) for kind in kinds))
+    keys = ["number", "begin", "shorter", "shorter_begin"]
+    schema = ", ".join(f"{name} bigint" for name in [*keys, "toxic", "ordinary"])
+    return map_batches(rows, count, schema).groupBy(*keys).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
 def fit_leads(rows: DataFrame) -> DataFrame:
-    """Both language models, from all texts, reduced to what tells them apart: ``number`` and ``lead``."""
+    """Both language models, from all rows of ``label`` and ``text``, reduced to what tells them apart.
+
+    Returns ``number`` and ``lead``, how much more likely the toxic model finds an
+    expression after its context.  Expressions that neither class has more often than
+    the discount differ only by how much mass their context passes on; that is kept
+    once, under the inverse of the context's number."""
     counted = written(_counted(rows), "expressions")
-    kept = {kind: F.greatest(F.col(kind) - DISCOUNT, F.lit(0)) for kind in ("toxic", "ordinary")}
+    kinds = ("toxic", "ordinary")
+    kept = {kind: F.greatest(F.col(kind) - DISCOUNT, F.lit(0)) for kind in kinds}
+    frequent = counted.where(F.greatest(*kinds) > DISCOUNT)
+
     followed = counted.groupBy("begin").agg(
-        F.sum("texts").alias("all"),
-        *(F.sum(kind).alias(f"all_{kind}") for kind in kept),
-        *(F.sum(own).alias(f"kept_{kind}") for kind, own in kept.items()),
+        *(F.sum(kind).alias(f"all_{kind}") for kind in kinds), *(F.sum(own).alias(f"kept_{kind}") for kind, own in kept.items())
     )
+    followed = followed.where("kept_toxic + kept_ordinary > 0")
 
-    def likelihood(kind: str) -> Column:
-        shared = F.col("texts") / F.col("all")
+    def passed_on(kind: str) -> Column:
         everything = F.col(f"all_{kind}")
-        won = everything - F.col(f"kept_{kind}")
-        return F.when(everything == 0, shared).otherwise((kept[kind] + won * shared) / everything)
+        return F.when(everything == 0, 1.0).otherwise((everything - F.col(f"kept_{kind}")) / everything)
+
+    # A first group follows the texts that it occurs in, the others the groups before them.
+    follows = F.when(F.col("begin") == _ROOT, F.col("toxic") + F.col("ordinary")).otherwise(1)
+    shorter = counted.groupBy("shorter", "shorter_begin").agg(F.sum(follows).alias("here"))
+    all_shorter = shorter.groupBy("shorter_begin").agg(F.sum("here").alias("anywhere"))
+
+    def likelihood(kind: str) -> Column:
+        everything = F.greatest(f"all_{kind}", F.lit(1))
+        return kept[kind] / everything + passed_on(kind) * F.col("here") / F.col("anywhere")
 
-    frequent = counted.where(F.col("toxic") + F.col("ordinary") > DISCOUNT)
     lead = F.log(likelihood("toxic") / likelihood("ordinary"))
-    return written(frequent.join(followed, "begin").select("number", lead.alias("lead")), "expression-leads")
+    of_frequent = frequent.join(followed, "begin").join(shorter, ["shorter", "shorter_begin"]).join(all_shorter, "shorter_begin")
+    of_rare = followed.select(F.bitwise_not("begin").alias("number"), F.log(passed_on("toxic") / passed_on("ordinary")).alias("lead"))
+    return written(of_frequent.select("number", lead.alias("lead")).union(of_rare), "expression-leads")
 
 
 def _model(leads: pa.Table) -> Model:
@@ -162,7 +194,8 @@ def compare_texts(rows: DataFrame, leads: DataFrame, at_most_sent: int = SENT_EX
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                words, steps = expressions(part)
+                words, _, steps = expressions(part)
+                steps = [*steps, np.full_like(steps[0], ~_ROOT), *(~step for step in steps[:-1])]
                 block = np.repeat(batch.column(0)[part.first : part.first + len(part)].to_numpy(), np.diff(words.before))
                 for one in np.unique(block):
                     numbers = np.unique(np.concatenate([step[block == one] for step in steps]))
@@ -200,7 +233,7 @@ def score_toxicity(
     repeat a key are scored each; other columns are ignored.
     """
     known = with_labels(docs, labels, label, folds, held_out, text, key)
-    leads = fit_leads(known.select(F.when(F.col("part") > 0, F.col("label")).otherwise(-1).alias("label"), "text"))
+    leads = fit_leads(known.where("part > 0").select("label", "text"))
     trial = written(compare_texts(known.where("part = 0").select("label", "text"), leads).select("label", "leads"), "known-leads")
     both = trial.agg(F.count_distinct("label")).first()[0] == 2
     line = fit_logistic_by_task(trial, 1 + len(PASSAGES)) if both else np.zeros(2 + len(PASSAGES))
