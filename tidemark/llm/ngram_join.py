@@ -44,6 +44,10 @@ SKETCH_WORDS = 8
 # How far apart in a shingle's list groups are compared at first.
 DISTANCES = (1, 2, 4, 8)
 
+# A pair of groups is passed on from a shingle that they share unless they also share
+# one of so many before it: near copies share a hundred, of which one is enough.
+RECENT = 12
+
 
 def shingle_hashes(part: TextSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of a slice in text order, and the number before each text.
@@ -312,7 +316,8 @@ def _between_components(shared: DataFrame, members: DataFrame, joined: DataFrame
     """Pairs of members that may be similar but lie in different components.
 
     A group is joined by the sketch of its first member.  No other member's sketch
-    is farther from that than ``spread``, which the comparison allows for.
+    is farther from that than ``spread``, which the comparison allows for.  The first
+    shingle that two groups share has no shared one before it, so no pair is missed.
     """
     placed = members.join(joined, F.col("member") == F.col("node"), "left").select(
         "first", "first_sketch", "member", "sketch", "n", F.coalesce("component", "member").alias("component")
@@ -321,7 +326,9 @@ def _between_components(shared: DataFrame, members: DataFrame, joined: DataFrame
     heads = placed.groupBy("first", "component", F.col("first_sketch").alias("sketch")).agg(spread)
     parts = shared.select("shingle", "first", "n").join(heads, "first")
     open_ = parts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    parts = written(parts.join(open_.where("low < high").select("shingle"), "shingle", "left_semi"), "open-shingles")
+    parts = parts.join(open_.where("low < high").select("shingle"), "shingle", "left_semi")
+    before = Window.partitionBy("first", "component").orderBy("shingle").rowsBetween(-RECENT, -1)
+    parts = written(parts.withColumn("recent", F.collect_list("shingle").over(before)), "open-shingles")
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.select(*(F.col(c).alias(c if c == "shingle" else f"{c}_{suffix}") for c in rows.columns))
@@ -330,12 +337,12 @@ def _between_components(shared: DataFrame, members: DataFrame, joined: DataFrame
     apart = F.col("component_x") < F.col("component_y")
     distance = _differing("sketch_x", "sketch_y")
     near = F.coalesce(_near_enough(distance - F.col("spread_x") - F.col("spread_y"), n + m, percent), F.lit(True))
-    pairs = side(parts, "x").join(side(parts, "y"), "shingle").where(apart & _enough(F.least(n, m), n, m, percent) & near)
-    both = ["first_x", "component_x", "first_y", "component_y"]
-    pairs = pairs.groupBy(*both, "n_x", "n_y").agg(F.count("*").alias("shared")).where(_possible(F.col("shared"), n, m, percent))
+    new = ~F.arrays_overlap("recent_x", "recent_y")
+    pairs = side(parts, "x").join(side(parts, "y"), "shingle").where(apart & _enough(F.least(n, m), n, m, percent) & near & new)
+    pairs = pairs.select("first_x", "component_x", "first_y", "component_y").distinct()
 
     a, b = (side(placed.select("first", "component", "member", "n", "sketch"), s) for s in "xy")
-    expanded = pairs.drop("n_x", "n_y").join(a, ["first_x", "component_x"]).join(b, ["first_y", "component_y"])
+    expanded = pairs.join(a, ["first_x", "component_x"]).join(b, ["first_y", "component_y"])
     inside = a.join(b, F.col("first_x") == F.col("first_y")).where(apart)
     near = F.coalesce(_near_enough(distance, n + m, percent), F.lit(True))
     return expanded.where(near).select("member_x", "member_y").union(inside.where(near).select("member_x", "member_y")).toDF("a", "b").distinct()

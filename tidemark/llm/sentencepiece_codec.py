@@ -9,7 +9,6 @@ a text's ids are those of its chunks, joined back by position.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
 from tidemark.llm.text_buffers import TextSlice, distinct_spans, text_slices
-from tidemark.llm.workers import broadcast_file, map_batches
+from tidemark.llm.workers import broadcast_file, map_batches, remembered
 
 MARKER = "▁"
 
@@ -87,7 +86,7 @@ class ChunkTable:
         return joined.flatten().to_numpy(), joined.offsets.to_numpy()[borders] - joined.offsets[0].as_py()
 
 
-@functools.lru_cache(maxsize=2)
+@remembered
 def _chunk_table(model: Broadcast) -> ChunkTable:
     return ChunkTable(model.value)
 

@@ -10,7 +10,6 @@ has.  States and transitions are made when a text first leads to them.
 from __future__ import annotations
 
 import codecs
-import functools
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 from os.path import commonprefix
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.bpe_vocabulary import Neighbours, Vocabulary, read_ranks
 from tidemark.llm.text_buffers import TextSlice, distinct_spans, pieces_of, text_slices
-from tidemark.llm.workers import map_batches
+from tidemark.llm.workers import map_batches, remembered
 
 # What a worker remembers before it starts afresh.
 REMEMBERED_PIECES = 250_000
@@ -167,7 +166,7 @@ def _broadcast_vocabulary(spark: SparkSession, ranks_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(read_ranks(file.read()))
 
 
-@functools.lru_cache(maxsize=2)
+@remembered
 def _codec(vocabulary: Broadcast) -> Codec:
     return Codec(vocabulary.value)
 

@@ -10,7 +10,6 @@ look-ups in these counts; nothing is encoded again.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.llm.bpe_vocabulary import Neighbours, Vocabulary, read_json
 from tidemark.llm.text_buffers import TextSlice, distinct_spans, pieces_of, text_slices
-from tidemark.llm.workers import broadcast_file, map_batches
+from tidemark.llm.workers import broadcast_file, map_batches, remembered
 
 # Pieces whose counts a worker remembers; beyond that it starts afresh.
 REMEMBERED_PIECES = 1_500_000
@@ -105,7 +104,7 @@ def _one_text(text: str) -> TextSlice:
     return TextSlice(0, data, np.array([0, len(data)]))
 
 
-@functools.lru_cache(maxsize=2)
+@remembered
 def _counter(vocabulary: bytes) -> PrefixCounts:
     return PrefixCounts(read_json(vocabulary))
 

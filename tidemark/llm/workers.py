@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import zipfile
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _shipped: set[str] = set()
 
+# What a worker's tasks remember for the next ones, by the module that made it.
+_remembered: dict[str, Callable[[], None]] = {}
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application; they need only PySpark, numpy and pyarrow."""
@@ -29,12 +33,30 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
+def remembered(build: Callable) -> Callable:
+    """Keeps what ``build`` makes for later tasks of the same worker, until one of another operator runs there."""
+    kept = functools.lru_cache(maxsize=1)(build)
+    _remembered[build.__module__] = kept.cache_clear
+    return kept
+
+
+def forget_others(module: str) -> None:
+    for owner, forget in _remembered.items():
+        if owner != module:
+            forget()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` with a function that uses modules of this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_others(function.__module__)
+        return function(batches)
+
+    return rows.mapInArrow(run, schema)
 
 
 def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
