@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 NEVER = sys.maxsize
 
+# Pairs of tokens that a worker remembers before it starts afresh.
+REMEMBERED_PAIRS = 250_000
+
 
 class Vocabulary(NamedTuple):
     """A byte-level BPE vocabulary.
@@ -96,22 +99,23 @@ class Neighbours(dict):
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self._merged = {left << 20 | right: vocabulary.order[whole] for (left, right), whole in vocabulary.merged.items()}
-        self._stages = [{t: self._stages_at(vocabulary, t, side) for t in vocabulary.order} for side in (0, 1)]
+        self._halves, self._order = vocabulary.halves, vocabulary.order
 
-    @staticmethod
-    def _stages_at(vocabulary: Vocabulary, token: int, side: int) -> list[tuple[int, int]]:
+    def _stages_at(self, token: int, side: int) -> list[tuple[int, int]]:
         """The stages of a token at its left (0) or right (1) edge, each with the time at which it ends."""
-        found, until = [(token, NEVER)], NEVER
-        while token in vocabulary.halves:
-            until = vocabulary.order[token]
-            token = vocabulary.halves[token][side]
+        found = [(token, NEVER)]
+        while token in self._halves:
+            until = self._order[token]
+            token = self._halves[token][side]
             found.append((token, until))
         return found
 
     def __missing__(self, pair: int) -> bool:
-        merged, rights = self._merged, self._stages[0][pair & 0xFFFFF]
+        if len(self) > REMEMBERED_PAIRS:
+            self.clear()
+        merged, rights = self._merged, self._stages_at(pair & 0xFFFFF, 0)
         stands = True
-        for a, a_until in self._stages[1][pair >> 20]:
+        for a, a_until in self._stages_at(pair >> 20, 1):
             a <<= 20
             for b, b_until in rights:
                 # Of equal merges the leftmost comes first.

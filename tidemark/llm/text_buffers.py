@@ -97,33 +97,35 @@ def _folded(values: np.ndarray) -> np.ndarray:
     return (values & _PRIME) + (values >> np.uint64(31))
 
 
-@functools.lru_cache(maxsize=1)
 def _powers(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each base its powers 0, 1, ..., ``size`` modulo the prime, and their inverses."""
     tables = []
     for base in _BASES:
         pair = []
         for step in (base, pow(base, -1, int(_PRIME))):
-            table = np.ones(1, dtype=np.uint64)
+            table = np.ones(1, dtype=np.uint32)
             while len(table) <= size:
-                table = np.concatenate((table, table * np.uint64(pow(step, len(table), int(_PRIME))) % _PRIME))
-            pair.append(table[: size + 1])
+                more = table[: size + 1 - len(table)] * np.uint64(pow(step, len(table), int(_PRIME))) % _PRIME
+                table = np.concatenate((table, more.astype(np.uint32)))
+            pair.append(table)
         tables.append(tuple(pair))
     return tables
 
 
+# The tables for a slice are kept; those for a longer text are not.
+_slice_powers = functools.lru_cache(maxsize=1)(lambda: _powers(SLICE_BYTES))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span; equal spans hash alike wherever they stand.
 
     Two polynomials modulo a prime tell the spans apart.  One modulo 2**64 would be
     cheaper, but texts as short as a thousand letters defeat it whatever its base.
     """
-    size = SLICE_BYTES
-    while size < len(data):
-        size *= 2
+    tables = _slice_powers() if len(data) <= SLICE_BYTES else _powers(len(data))
     values = _BYTE_VALUES[data]
     found = (ends - starts).astype(np.uint64)
-    for powers, inverses in _powers(size):
+    for powers, inverses in tables:
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_folded(values * powers[: len(data)]), out=sums[1:])
         found = mixed(found) ^ ((sums[ends] - sums[starts]) % _PRIME * inverses[starts] % _PRIME)

@@ -25,8 +25,8 @@ from tidemark.llm.text_buffers import TextSlice, distinct_spans, pieces_of, text
 from tidemark.llm.workers import map_batches, remembered
 
 # What a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 250_000
-REMEMBERED_STATES = 150_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_STATES = 100_000
 
 _NONE = -1  # no settled token yet
 
