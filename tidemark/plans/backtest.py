@@ -80,8 +80,11 @@ class Backtest:
         return self._get("sessions", lambda: met.session_summary(self.strategy, self.keys))
 
     def series(self) -> DataFrame:
-        """Series that have feature bars (every series of the input)."""
-        return self.bars.select(*self.keys).distinct()
+        """Series that have feature bars (every series of the input).
+
+        Read from the stored features where there are any, so that nothing is cleaned again."""
+        bars = self.features if self.materialize else self.bars
+        return bars.select(*self.keys).distinct()
 
 
 def _run(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT_PARAMS) -> Backtest:
@@ -421,9 +424,9 @@ def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship backtest over the runner's date range of the stored bars:
     daily P&L, split and equity curve per symbol, with split statistics and the
     equity file written alongside."""
-    from tidemark.plans.ingest import bars_scan
+    from tidemark.plans.ingest import backtest_range
 
-    run = Backtest(bars_scan(spark, data_dir), REPORT_PARAMS, materialize=True)
+    run = Backtest(backtest_range(spark, data_dir, "date"), REPORT_PARAMS, materialize=True, dated=True)
     daily, _ = write_report(spark, run, "backtest_report")
     return daily
 

@@ -50,16 +50,17 @@ def bars_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_bars(spark, clean_bars(spark, data_dir), "clean_bars")
 
 
-def stored_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bars_standardize(spark, data_dir)
+def bars_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars of the backtest range."""
+    return backtest_range(spark, data_dir)
 
 
-def bars_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bars of the backtest range.
+def backtest_range(spark: SparkSession, data_dir: str, day_column: str | None = None) -> DataFrame:
+    """Clean bars of the backtest range, with their UTC date if ``day_column`` names it.
 
     Cleaning never moves a bar in time, so the range is cut out first: the filter
     reaches the Parquet scan and only bars in range are cleaned."""
-    return src.standardize_bars(src.bars_in_range(raw_bars(spark, data_dir), BACKTEST_START, BACKTEST_END))
+    return src.standardize_bars(src.bars_in_range(raw_bars(spark, data_dir), BACKTEST_START, BACKTEST_END), day_column)
 
 
 def bars_trailing_range(spark: SparkSession, data_dir: str) -> DataFrame:
