@@ -15,15 +15,26 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.llm.bpe_vocabulary import Neighbours, Vocabulary, read_json
-from tidemark.llm.text_buffers import TextSlice, distinct_spans, pieces_of, text_slices
+from tidemark.llm.text_buffers import (
+    SPACE,
+    TextSlice,
+    character_classes,
+    code_points,
+    distinct_spans,
+    pieces_of,
+    text_slices,
+)
 from tidemark.llm.workers import broadcast_file, map_batches, remembered
 
 # Pieces whose counts a worker remembers; beyond that it starts afresh.
 REMEMBERED_PIECES = 1_500_000
 
+_LONG_CONTRACTIONS = (b"'re", b"'ve", b"'ll")
+
 
 class PrefixCounts:
     """Token counts of pieces and texts, with every prefix's count on the way."""
@@ -71,24 +82,48 @@ class PrefixCounts:
         return starts, np.fromiter(map(totals.__getitem__, pieces), np.int64, len(pieces))[which]
 
     def of_prefixes(self, text: str) -> list[int]:
-        """The token count of ``text[:k]`` for k = 0, 1, ..., len(text).
+        """The token count of ``text[:k]`` for k = 0, 1, ..., len(text)."""
+        return self.prefix_array(_one_text(text)).tolist()
+
+    def prefix_array(self, whole: TextSlice) -> np.ndarray:
+        """The token counts of all prefixes of one text, character by character.
 
-        A prefix is split into the same pieces as the text but for its last one:
+        A prefix is split into the same pieces as the text but for its last ones:
         cutting a text after white space, inside a contraction or inside the
-        special string changes how its end is split, so the pieces of the last
-        few characters are looked up for the prefix itself.
+        special string changes how its end is split.  There the last pieces are
+        looked up for the prefix itself.
         """
-        found = [0]
-        whole = _one_text(text)
-        starts, counts = self.of_slice(whole)
-        before = np.concatenate(([0], np.cumsum(counts)))
-        sizes = np.cumsum([len(c.encode()) for c in text])
-        for k, size in enumerate(sizes.tolist(), 1):
-            piece = int(np.searchsorted(starts, size)) - 1
+        if not len(whole.data):
+            return np.zeros(1, np.int64)
+        starts = pieces_of(whole, self._special)
+        pieces, which = distinct_spans(whole.data, starts)
+        order = sorted(range(len(pieces)), key=pieces.__getitem__)
+        inside: list[np.ndarray] = [None] * len(pieces)
+        for at, counts in zip(order, self.of_pieces(pieces[at] for at in order)):
+            inside[at] = np.array(counts[1:], np.int64)
+            if pieces[at] == self._special:
+                inside[at][-1] = 1
+        totals = np.array([counts[-1] for counts in inside])[which]
+        before = np.cumsum(totals) - totals
+        lengths = np.diff(np.append(starts, len(whole.data)))
+        at_byte = np.repeat(before, lengths) + np.concatenate([inside[piece] for piece in which])
+
+        points, lead = code_points(whole.data)
+        ends = np.append(lead[1:], len(whole.data))
+        found = np.append(0, at_byte[ends - 1])
+        piece_at = np.searchsorted(starts, ends) - 1
+        space = character_classes()[points] == SPACE
+        resplit = (lead == starts[piece_at]) & space
+        resplit[1:] &= space[:-1]
+        resplit[0] = False
+        cut = ends < np.append(starts[1:], len(whole.data))[piece_at]
+        fragile = np.array([piece in _LONG_CONTRACTIONS or piece == self._special for piece in pieces])
+        resplit |= cut & fragile[which[piece_at]]
+        for k in np.flatnonzero(resplit):
             # Neither white space nor a contraction reaches back over more than one piece.
-            piece = max(0, piece - 1)
-            tail = whole.data[starts[piece] : size].tobytes().decode()
-            found.append(int(before[piece]) + int(self.of_slice(_one_text(tail))[1].sum()))
+            piece = max(0, piece_at[k] - 1)
+            tail = whole.data[starts[piece] : ends[k]]
+            found[k + 1] = before[piece] + self.of_slice(TextSlice(0, tail, np.array([0, len(tail)])))[1].sum()
         return found
 
     def within(self, part: TextSlice, row: int, starts: np.ndarray, before: np.ndarray, budget: int) -> int:
@@ -143,3 +178,40 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, budget: int = 512, text:
     kind = docs.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, n_bytes bigint, n_tokens bigint, over_limit boolean, budget_bytes bigint"
     return map_batches(docs.select(key, text), count, schema)
+
+
+def prefix_counts(docs: DataFrame, vocabulary_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The token count of every prefix of every text, to be kept beside the texts.
+
+    Returns the key with ``counts``, an array of int that has the count of the
+    first k characters at index k, from 0 to the whole text.  With it
+    :func:`longest_within` answers any budget without encoding.  Null and empty
+    texts have the count of the empty prefix only.  Repeated rows are counted
+    each; other columns are ignored.
+    """
+    vocabulary = broadcast_file(docs.sparkSession, vocabulary_file)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _counter(vocabulary.value)
+        for batch in batches:
+            for part in text_slices(batch.column(1)):
+                counts = []
+                for begin, end in zip(part.offsets, part.offsets[1:]):
+                    one = TextSlice(0, part.data[begin:end], np.array([0, end - begin]))
+                    counts.append(counter.prefix_array(one).astype(np.int32))
+                offsets = np.cumsum([0, *map(len, counts)], dtype=np.int32)
+                keys = batch.column(0).slice(part.first, len(part))
+                lists = pa.ListArray.from_arrays(offsets, np.concatenate(counts))
+                yield pa.record_batch([keys, lists], names=[key, "counts"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return map_batches(docs.select(key, text), count, f"`{key}` {kind}, counts array<int>")
+
+
+def longest_within(counts: Column, budget: Column | int) -> Column:
+    """How many characters the longest prefix has that takes ``budget`` tokens at most.
+
+    A longer prefix may take fewer tokens than a shorter one, as when its last
+    letter completes a common word, so all prefixes are looked at.
+    """
+    return F.array_max(F.transform(counts, lambda n, k: F.when(n <= budget, k)))
