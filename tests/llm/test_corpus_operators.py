@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +110,21 @@ def test_every_prefix_has_its_count():
         assert counts.of_prefixes(text) == expected
 
 
+def test_kept_prefix_counts_answer_any_budget(spark, odd_texts):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    texts = [t and t[:200] for t in odd_texts]
+    kept = token_counts.prefix_counts(table(spark, texts), vocabulary("byte_bpe_50k.json")).cache()
+    expected = [
+        [len(library.encode((t or "")[:k], add_special_tokens=False).ids) for k in range(len(t or "") + 1)] for t in texts
+    ]
+    assert {r.doc_id: r.counts for r in kept.collect()} == dict(enumerate(expected))
+    for budget in (0, 1, 7, 1000):
+        for r in kept.select("doc_id", token_counts.longest_within(F.col("counts"), budget).alias("chars")).collect():
+            assert r.chars == max(k for k, n in enumerate(expected[r.doc_id]) if n <= budget)
+
+
 def test_mix_meets_targets(spark):
     docs = table(spark, sentences(300), sources=("a", "a", "a", "a", "b", "c", None))
     rows = source_mix.mix_sources(docs).collect()
@@ -174,6 +190,24 @@ def test_exact_duplicates(spark):
         assert (r.keep_id, r.group_size, r.kept, r.text_sha256) == (max(same), len(same), r.doc_id == max(same), sha)
 
 
+@pytest.mark.parametrize("fan_in, rounds", [(2, 4), (3, 2), (1, 1), (None, 2)])
+def test_runs_merge_to_one_row_for_each_text(spark, fan_in, rounds):
+    chance = random.Random(3)
+    texts = ["common" if chance.random() < 0.4 else str(chance.randrange(300)) for _ in range(2000)]
+    rows = exact_dedup.digests(table(spark, texts).repartition(11))
+    merged = exact_dedup.merge_runs(rows, fan_in, rounds).collect()
+    expected = sorted((max(i for i, t in enumerate(texts) if t == text), texts.count(text)) for text in set(texts))
+    assert sorted((r.keep_id, r.group_size) for r in merged) == expected
+
+
+def test_copies_without_a_key(spark):
+    docs = spark.createDataFrame([(None, "a"), (None, "a"), (4, "a"), (None, "b")], "doc_id bigint, text string")
+    found = exact_dedup.exact_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in found) == [
+        (0, 0, 1, True), (0, 4, 3, False), (0, 4, 3, False), (4, 4, 3, True),
+    ]
+
+
 def test_stages_take_repeated_rows_once_and_keep_rows_without_id(spark):
     import corpus_pipeline as stages
 
@@ -217,6 +251,28 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert {r.doc_id for r in rows if not r.kept} == set(range(1, 400, 10))
 
 
+def test_usual_texts_have_the_least_determinant_of_all_choices(spark):
+    chance = random.Random(8)
+    axes = ("symbols", "word_size", "repetition")
+    points = [[chance.gauss(0, 1) for _ in axes] for _ in range(9)] + [[chance.gauss(9, 3) for _ in axes] for _ in range(3)]
+    rows = spark.createDataFrame([("x", *p) for p in points], "peers string, " + ", ".join(f"{x} double" for x in axes))
+    found = quality_rules.usual_texts(quality_rules.statistic_cells(rows, ["peers"]), ["peers"]).first()
+    choices = (np.array(c) for c in itertools.combinations(points, 9))
+    best = min(choices, key=lambda c: np.linalg.det(np.cov(c.T, bias=True)))
+    assert list(found.centre) == pytest.approx(best.mean(axis=0).tolist())
+
+
+def test_one_more_text_of_a_small_source_hardly_moves_its_measure(spark):
+    texts = sentences(260)
+    distances = []
+    for small in (49, 50, 51):
+        docs = table(spark, texts[: 200 + small]).withColumn("lang", F.lit("en"))
+        docs = docs.withColumn("source", F.when(F.col("doc_id") < 200, "large").otherwise("small"))
+        distances.append({r.doc_id: r.distance for r in quality_rules.judge_documents(docs).collect()})
+    for before, after in zip(distances, distances[1:]):
+        assert all(abs(after[i] - before[i]) < 1 + 0.2 * before[i] for i in before if before[i] is not None)
+
+
 def test_classifiers_on_texts_they_have_not_seen(spark):
     chance = random.Random(6)
     texts, labels = [], []

@@ -28,7 +28,9 @@ REFINEMENTS = 6
 # it, so that statistics that hardly vary don't make every other value an outlier.
 CELL = 1 / 16
 LEAST_SPREAD = 0.25
-FEWEST_PEERS = 50
+
+# What is usual in a language weighs as much as this many texts of a source.
+LANGUAGE_WEIGHT = 50
 
 _AXES = ("symbols", "word_size", "repetition")
 _PAIRS = [(a, b) for i, a in enumerate(_AXES) for b in _AXES[i:]]
@@ -125,7 +127,15 @@ def _estimate(factor: float) -> tuple[Column, Column]:
     return centre.alias("centre"), F.struct(*spread).alias("spread")
 
 
-def usual_texts(rows: DataFrame, peers: list[str]) -> DataFrame:
+def statistic_cells(rows: DataFrame, peers: list[str]) -> DataFrame:
+    """Counts and sums of the texts in each small cell of the three axes, by group of peers."""
+    sums = [F.sum(x).alias(f"sum_{x}") for x in _AXES]
+    sums += [F.sum(F.col(x) * F.col(y)).alias(f"sum_{x}_{y}") for x, y in _PAIRS]
+    corner = [F.floor(F.col(x) / CELL).alias(f"cell_{x}") for x in _AXES]
+    return rows.groupBy(*peers, *corner).agg(F.count("*").alias("texts"), *sums)
+
+
+def usual_texts(cells: DataFrame, peers: list[str]) -> DataFrame:
     """The centre and spread of each group of peers, by minimum covariance determinant.
 
     The search starts at the medians and repeats one step: take the texts closest
@@ -133,16 +143,15 @@ def usual_texts(rows: DataFrame, peers: list[str]) -> DataFrame:
     estimate from these.  No step enlarges the determinant.  It works on counts and
     sums of small cells, whose number is bounded however many texts there are.
     """
-    sums = [F.sum(x).alias(f"sum_{x}") for x in _AXES]
-    sums += [F.sum(F.col(x) * F.col(y)).alias(f"sum_{x}_{y}") for x, y in _PAIRS]
-    corner = [F.floor(F.col(x) / CELL).alias(f"cell_{x}") for x in _AXES]
-    cells = rows.groupBy(*peers, *corner).agg(F.count("*").alias("texts"), *sums)
-    cells = written(cells.withColumns({x: F.col(f"sum_{x}") / F.col("texts") for x in _AXES}), "statistic-cells")
+    corner = [f"cell_{x}" for x in _AXES]
+    summed = [c for c in cells.columns if c == "texts" or c.startswith("sum_")]
+    cells = cells.groupBy(*peers, *corner).agg(*(F.sum(c).alias(c) for c in summed))
+    cells = cells.withColumns({x: F.col(f"sum_{x}") / F.col("texts") for x in _AXES})
 
     median = [F.percentile(F.col(x), F.lit(0.5), F.col("texts")).alias(x) for x in _AXES]
     even = F.struct(*(F.lit(float(x == y)).alias(f"{x}_{y}") for x, y in _PAIRS)).alias("spread")
     usual = cells.groupBy(*peers).agg(F.struct(*median).alias("centre"), F.sum("texts").alias("all"), even)
-    nearest = Window.partitionBy(*peers).orderBy("distance", *(f"cell_{x}" for x in _AXES))
+    nearest = Window.partitionBy(*peers).orderBy("distance", *corner)
     for _ in range(REFINEMENTS):
         near = cells.join(usual, peers).withColumn("distance", _distance())
         near = near.withColumn("closer", F.sum("texts").over(nearest) - F.col("texts")).where(F.col("closer") < CORE * F.col("all"))
@@ -150,6 +159,26 @@ def usual_texts(rows: DataFrame, peers: list[str]) -> DataFrame:
     return usual
 
 
+def usual_by_source(cells: DataFrame, lang: str, source: str) -> DataFrame:
+    """The centre and spread of each source's texts in each language.
+
+    Both are those of a mixture of the source's own texts and ``LANGUAGE_WEIGHT``
+    texts of its language, so a source with few texts leans on its language and
+    one with many stands for itself, without a size at which the rule changes.
+    """
+    own = usual_texts(cells, [lang, source])
+    wide = usual_texts(cells, [lang]).select(lang, F.col("centre").alias("wide"), F.col("spread").alias("wide_spread"))
+    share = F.col("all") / (F.col("all") + LANGUAGE_WEIGHT)
+    apart = {x: F.col("centre")[x] - F.col("wide")[x] for x in _AXES}
+    centre = [(F.col("wide")[x] + share * apart[x]).alias(x) for x in _AXES]
+    spread = []
+    for x, y in _PAIRS:
+        name = f"{x}_{y}"
+        within = share * F.col("spread")[name] + (1 - share) * F.col("wide_spread")[name]
+        spread.append((within + share * (1 - share) * apart[x] * apart[y]).alias(name))
+    return own.join(wide, lang).select(lang, source, F.struct(*centre).alias("centre"), F.struct(*spread).alias("spread"))
+
+
 def judge_documents(
     docs: DataFrame,
     farthest: float = 45.0,
@@ -163,11 +192,10 @@ def judge_documents(
     Returns the key with ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under 20 words, or over
     30% of them in repeated runs of eight), ``distance`` (squared, from the peers)
-    and ``kept``.  A text is compared with those of its language and source; where
-    they are fewer than ``FEWEST_PEERS``, with all such small groups of its
-    language together.  Null languages and sources are groups of their own.  Null
-    and empty texts have no words and fail.  Rows that repeat a key are judged
-    each; other columns are ignored.
+    and ``kept``.  A text is compared with those of its language and source; the
+    fewer they are, the more what is usual in the language counts.  Null languages
+    and sources are groups of their own.  Null and empty texts have no words and
+    fail.  Rows that repeat a key are judged each; other columns are ignored.
     """
     named = docs.select(
         F.col(key).alias("id"), *(F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")).alias(f"by_{c}") for c in (lang, source)),
@@ -177,12 +205,9 @@ def judge_documents(
     rows = text_statistics(named).drop("text").withColumn("base_failed", failed)
     rows = written(rows, "text-statistics")
     by = [f"by_{lang}", f"by_{source}"]
-    sized = rows.where("not base_failed").groupBy(*by).agg(F.count("*").alias("peers"))
-    group = F.when(F.col("peers") >= FEWEST_PEERS, F.col(by[1])).otherwise(F.lit("few"))
-    rows = rows.join(sized.select(*by, group.alias("group")), by, "left")
     judged = _position(rows.where("not base_failed"))
-    peers = [by[0], "group"]
-    near = judged.join(usual_texts(judged, peers), peers, "left").withColumn("distance", _distance())
+    usual = usual_by_source(written(statistic_cells(judged, by), "statistic-cells"), *by)
+    near = judged.join(usual, by, "left").withColumn("distance", _distance())
     columns = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     near = near.select(*columns, (F.coalesce("distance", F.lit(0.0)) <= farthest).alias("kept"), "distance")
     rest = rows.where("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
