@@ -37,6 +37,11 @@ def clock_time(ts: Column, tz: str | None = None) -> Column:
     )
 
 
+def minute_of_day(ts: Column, tz: str | None = None) -> Column:
+    """Whole minutes since midnight in UTC (or in ``tz``)."""
+    return F.floor(F.pmod(_local_seconds(ts, tz), F.lit(SECONDS_PER_DAY)) / 60)
+
+
 def usable_price(c: Column) -> Column:
     """NaN and non-positive prices read as NULL."""
     return F.when(~F.isnan(c) & (c > 0), c)

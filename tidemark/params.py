@@ -91,7 +91,7 @@ def as_col(value: Any) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
-# The reference script's 36-point sweep: k_base x noise_window x train_ratio x cost_bps.
+# The standard 36-point sweep: k_base x noise_window x train_ratio x cost_bps.
 SWEEP_K_BASE = (1.8, 2.0, 2.2)
 SWEEP_NOISE_WINDOW = (10, 15, 20)
 SWEEP_TRAIN_RATIO = (0.6, 0.7)

@@ -509,3 +509,75 @@ walked AS (
 SELECT symbol, date, k_base, noise_window, daily_pnl,
   product(1e0 + daily_pnl) OVER (PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING) AS equity_curve
 FROM walked"""
+
+TRADE_JOURNAL_SQL = _P1 + """,
+flagged AS (SELECT *, coalesce(position_ext <> 0, false) AS in_trade FROM strategy),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY timestamp) AS bar,
+    row_number() OVER (PARTITION BY symbol, date, in_trade ORDER BY timestamp) AS bar_of_kind FROM flagged
+),
+way AS (
+  SELECT *, bar - bar_of_kind AS island, sum(position_ext * ret) OVER (
+    PARTITION BY symbol, date, bar - bar_of_kind ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS so_far
+  FROM ordered WHERE in_trade
+),
+runs AS (
+  SELECT symbol, date, min(timestamp) AS entry_at, max(timestamp) AS last_at, max(bar) AS last_bar, count(*) AS n_bars,
+    arg_min(close, timestamp) AS entry_price, arg_max(close, timestamp) AS last_price,
+    arg_min(position_ext, timestamp) AS position, any_value(vol_zscore) AS vol_zscore,
+    coalesce(sum(strategy_ret_ext), 0e0) AS pnl,
+    greatest(max(so_far), 0e0) AS best_pnl, least(min(so_far), 0e0) AS worst_pnl
+  FROM way GROUP BY symbol, date, island
+)
+SELECT r.symbol, row_number() OVER (PARTITION BY r.symbol ORDER BY entry_at) AS trade_no, r.date,
+  CASE WHEN position > 0 THEN 'long' ELSE 'short' END AS side, abs(position) AS size, r.vol_zscore, entry_at, entry_price,
+  coalesce(o.timestamp, last_at) AS exit_at, CASE WHEN o.bar IS NULL THEN last_price ELSE o.close END AS exit_price,
+  CASE WHEN o.bar IS NULL THEN 'session_end' ELSE 'flattened' END AS exit_reason, n_bars,
+  pnl + coalesce(o.strategy_ret_ext, 0e0) AS net_pnl, best_pnl, worst_pnl
+FROM runs r LEFT JOIN ordered o ON o.symbol = r.symbol AND o.date = r.date AND o.bar = r.last_bar + 1"""
+
+BAR_HISTORY_AUDIT_SQL = _with(_CLEAN) + """,
+spoken AS (
+  SELECT symbol, timestamp, timestamp::DATE AS date,
+    {values}
+  FROM minute_bars
+),
+versions AS (SELECT *, count(*) AS copies FROM spoken GROUP BY ALL),
+stamps AS (
+  SELECT symbol, date, timestamp, sum(copies) AS n, count(*) AS n_versions FROM versions GROUP BY symbol, date, timestamp
+),
+minutes AS (
+  SELECT DISTINCT symbol, timestamp::DATE AS date,
+    60 * hour(timezone('America/New_York', timestamp)) + minute(timezone('America/New_York', timestamp)) AS minute
+  FROM clean
+),
+edges AS (
+  SELECT symbol, date, minute, true AS bar FROM minutes WHERE minute BETWEEN 570 AND 959
+  UNION ALL SELECT DISTINCT symbol, date, edge, false FROM stamps CROSS JOIN (VALUES (569), (960)) e(edge)
+),
+gaps AS (
+  SELECT symbol, date, bar, minute - lag(minute) OVER (PARTITION BY symbol, date ORDER BY minute) - 1 AS gap FROM edges
+),
+covered AS (
+  SELECT symbol, date, count(*) FILTER (WHERE bar) AS regular_minutes, max(gap) AS longest_gap FROM gaps GROUP BY symbol, date
+),
+moves AS (
+  SELECT symbol, timestamp::DATE AS date, open,
+    abs(ln(close / lag(close) OVER (PARTITION BY symbol, timestamp::DATE ORDER BY timestamp))) AS move
+  FROM clean
+),
+bars AS (
+  SELECT symbol, date, count(*) AS n_bars, count(*) FILTER (WHERE open IS NULL) AS n_missing_open, max(move) AS largest_move
+  FROM moves GROUP BY symbol, date
+)
+SELECT symbol, date, sum(n)::BIGINT AS n_rows, (sum(n) - sum(n_versions))::BIGINT AS n_repeats,
+  count(*) FILTER (WHERE n_versions > 1) AS n_conflicts, coalesce(any_value(n_bars), 0) AS n_bars,
+  count(*) - coalesce(any_value(n_bars), 0) AS n_unusable, coalesce(any_value(n_missing_open), 0) AS n_missing_open,
+  any_value(regular_minutes) AS regular_minutes, any_value(longest_gap) AS longest_gap, any_value(largest_move) AS largest_move
+FROM stamps LEFT JOIN bars USING (symbol, date) JOIN covered USING (symbol, date)
+GROUP BY symbol, date""".format(
+    values=",\n    ".join(
+        f"CASE WHEN {c}::VARCHAR ILIKE '%nan%' THEN NULL ELSE {c} END AS {c}"
+        for c in ("open", "high", "low", "close", "volume", "trade_count", "vwap")
+    )
+)
