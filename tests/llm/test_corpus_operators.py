@@ -200,6 +200,23 @@ def test_runs_merge_to_one_row_for_each_text(spark, fan_in, rounds):
     assert sorted((r.keep_id, r.group_size) for r in merged) == expected
 
 
+def test_copies_are_merged_across_batches():
+    import pyarrow as pa
+
+    fields = [pa.field("digest", pa.binary()), *(pa.field(n, pa.int64()) for n in ("n_bytes", "second", "keep_id"))]
+    schema = pa.schema([*fields, pa.field("group_size", pa.int64(), nullable=False)])
+    run = [(b"a", 1), (b"a", 2), (b"a", 3), (b"b", 1), (b"b", 4), (b"c", 2), (b"d", 0), (b"d", 5)]
+    for size in range(1, 9):
+        parts = [run[i : i + size] for i in range(0, 8, size)] + [[]]
+        batches = [
+            pa.record_batch([[d for d, _ in p], [1] * len(p), [7] * len(p), [i for _, i in p], [1] * len(p)], schema=schema)
+            for p in parts
+        ]
+        merged = [r for batch in exact_dedup.merge_equal(iter(batches)) for r in batch.to_pylist()]
+        found = [(r["digest"], r["keep_id"], r["group_size"]) for r in merged]
+        assert found == [(b"a", 3, 3), (b"b", 4, 2), (b"c", 2, 1), (b"d", 5, 2)]
+
+
 def test_copies_without_a_key(spark):
     docs = spark.createDataFrame([(None, "a"), (None, "a"), (4, "a"), (None, "b")], "doc_id bigint, text string")
     found = exact_dedup.exact_duplicates(docs).collect()

@@ -61,7 +61,8 @@ def merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lasts = np.append(np.flatnonzero(differs), batch.num_rows - 1)
         sizes = np.add.reduceat(batch.column("group_size").to_numpy(), np.append(0, lasts[:-1] + 1))
         merged = batch.take(pa.array(lasts))
-        merged = merged.set_column(batch.schema.get_field_index("group_size"), "group_size", pa.array(sizes))
+        at = batch.schema.get_field_index("group_size")
+        merged = merged.set_column(at, batch.schema.field(at), pa.array(sizes))
         yield merged[:-1]
         held = merged[-1:]
     if held is not None:
