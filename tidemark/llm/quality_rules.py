@@ -146,7 +146,7 @@ def usual_texts(cells: DataFrame, peers: list[str]) -> DataFrame:
     corner = [f"cell_{x}" for x in _AXES]
     summed = [c for c in cells.columns if c == "texts" or c.startswith("sum_")]
     cells = cells.groupBy(*peers, *corner).agg(*(F.sum(c).alias(c) for c in summed))
-    cells = cells.withColumns({x: F.col(f"sum_{x}") / F.col("texts") for x in _AXES})
+    cells = written(cells.withColumns({x: F.col(f"sum_{x}") / F.col("texts") for x in _AXES}), "statistic-cells")
 
     median = [F.percentile(F.col(x), F.lit(0.5), F.col("texts")).alias(x) for x in _AXES]
     even = F.struct(*(F.lit(float(x == y)).alias(f"{x}_{y}") for x, y in _PAIRS)).alias("spread")
@@ -166,8 +166,9 @@ def usual_by_source(cells: DataFrame, lang: str, source: str) -> DataFrame:
     texts of its language, so a source with few texts leans on its language and
     one with many stands for itself, without a size at which the rule changes.
     """
-    own = usual_texts(cells, [lang, source])
-    wide = usual_texts(cells, [lang]).select(lang, F.col("centre").alias("wide"), F.col("spread").alias("wide_spread"))
+    own = written(usual_texts(cells, [lang, source]), "usual-by-source")
+    wide = written(usual_texts(cells, [lang]), "usual-by-language")
+    wide = wide.select(lang, F.col("centre").alias("wide"), F.col("spread").alias("wide_spread"))
     share = F.col("all") / (F.col("all") + LANGUAGE_WEIGHT)
     apart = {x: F.col("centre")[x] - F.col("wide")[x] for x in _AXES}
     centre = [(F.col("wide")[x] + share * apart[x]).alias(x) for x in _AXES]
@@ -206,7 +207,7 @@ def judge_documents(
     rows = written(rows, "text-statistics")
     by = [f"by_{lang}", f"by_{source}"]
     judged = _position(rows.where("not base_failed"))
-    usual = usual_by_source(written(statistic_cells(judged, by), "statistic-cells"), *by)
+    usual = usual_by_source(written(statistic_cells(judged, by), "text-cells"), *by)
     near = judged.join(usual, by, "left").withColumn("distance", _distance())
     columns = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     near = near.select(*columns, (F.coalesce("distance", F.lit(0.0)) <= farthest).alias("kept"), "distance")
