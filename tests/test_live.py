@@ -142,6 +142,26 @@ def test_session_bars_stream_equals_batch(spark, feed, scratch):
     assert all(r[1].hour * 60 + r[1].minute >= 13 * 60 + 30 for r in got)
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_poll_table_is_one_file_or_a_folder(spark, feed, scratch, parts):
+    _, polls = feed
+    polls.repartition(parts).write.parquet(f"{scratch}/written")
+    files = [f"{scratch}/written/{f}" for f in os.listdir(f"{scratch}/written") if f.endswith(".parquet")]
+    os.makedirs(f"{scratch}/data")
+    os.link(files[0], f"{scratch}/data/other.parquet")
+    os.symlink(files[0] if parts == 1 else f"{scratch}/written", f"{scratch}/data/bar_polls.parquet")
+    got = sorted(tuple(r) for r in jobs.stream_session_bars(spark, f"{scratch}/data").collect())
+    want = sorted(tuple(r) for r in live.session_bars_state(polls).select(*live.SESSION_BARS_COLUMNS).collect())
+    assert got == want and got
+
+
+def test_session_bars_of_polls_before_the_session(spark, scratch):
+    early = [r for r in _poll_rows() if r[3].hour < 13]
+    spark.createDataFrame(early, schema.POLLS).write.parquet(f"{scratch}/bar_polls.parquet")
+    assert jobs.stream_session_bars(spark, scratch).columns == live.SESSION_BARS_COLUMNS
+    assert jobs.stream_session_bars(spark, scratch).isEmpty()
+
+
 def test_live_targets_stream_equals_batch(spark, feed, scratch):
     history, polls = feed
     src = os.path.join(scratch, "polls")

@@ -27,25 +27,34 @@ from tidemark.streaming import holding, live
 cloudpickle.register_pickle_by_value(holding)
 
 
-def _ensure_table(spark: SparkSession, path: str, schema) -> None:
-    """Make sure a table exists (an empty append keeps it readable before any batch)."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+def _ensure_table(spark: SparkSession, path: str, schema, partition_by: str | None = None) -> None:
+    """Make sure a table exists (an empty append keeps it readable before any batch;
+    a partitioned one needs its schema to be read)."""
+    writer = spark.createDataFrame([], schema).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
-def poll_source(data_dir: str) -> tuple[str, str]:
-    """Folder and file pattern of a data folder's poll table."""
-    return data_dir.rstrip("/"), "bar_polls.parquet"
+def poll_source(data_dir: str) -> tuple[str, str | None]:
+    """Where a data folder's poll table is, as a source for the streams below.
 
+    A table is one Parquet file or a folder of part files.  A file stream takes a
+    single file only by a pattern, and the braces make one that fits just this name."""
+    return f"{data_dir.rstrip('/')}/{{bar_polls.parquet}}", None
 
-def run_session_bars(spark: SparkSession, polls: tuple[str, str | None], out: str, files_per_trigger: int = 1,
+
+def run_session_bars(spark: SparkSession, polls: tuple[str, str | None], out: str, files_per_trigger: int | None = 1,
                      on_batch=None, trigger: dict | None = None) -> None:
     """Stream polls into the keyed session-bars store at ``out``.  ``on_batch``
-    (micro-batch rows, batch id) runs after each batch is stored.
+    (micro-batch rows, batch id) runs after each batch is stored.  A micro-batch takes
+    ``files_per_trigger`` files, or all that are there when it is None.
 
     By default the stream takes what is there and ends.  With a ``trigger`` such as
     ``{"processingTime": "60 seconds"}`` it goes on polling at that interval until the
     query is stopped, as in live trading."""
     store = f"{out}/session_bars"
+    _ensure_table(spark, store, live.STORED_BARS, partition_by="day")
     stream = live.read_poll_stream(spark, *polls, files_per_trigger=files_per_trigger)
     state = live.session_bars_state(stream)
 
@@ -70,7 +79,7 @@ def read_session_bars(spark: SparkSession, out: str, upto_batch: int | None = No
     """The stored session bars (newest state per key) as of a batch, optionally
     only for some ``(symbol, day)`` pairs; the store is partitioned by day, so
     a batch reads only the days it needs."""
-    rows = spark.read.parquet(f"{out}/session_bars")
+    rows = spark.read.schema(live.STORED_BARS).parquet(f"{out}/session_bars")
     if upto_batch is not None:
         rows = rows.where(F.col("batch_id") <= upto_batch)
     if days is not None:
@@ -81,7 +90,7 @@ def read_session_bars(spark: SparkSession, out: str, upto_batch: int | None = No
 def stream_session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each bar of the day from 13:30 UTC on, from the poll stream."""
     out = new_output_dir(spark, "session_bars")
-    run_session_bars(spark, poll_source(data_dir), out)
+    run_session_bars(spark, poll_source(data_dir), out, files_per_trigger=None)
     return read_session_bars(spark, out)
 
 
@@ -128,7 +137,7 @@ class DayContexts:
 
 
 def run_live_targets(spark: SparkSession, polls: tuple[str, str | None], clean: DataFrame, out: str,
-                     files_per_trigger: int = 1, params: StrategyParams = live.LIVE_PARAMS,
+                     files_per_trigger: int | None = 1, params: StrategyParams = live.LIVE_PARAMS,
                      trigger: dict | None = None) -> None:
     """Stream polls; after storing each batch's bars, evaluate the touched symbols'
     latest live day over its cached context and append their latest targets.
@@ -140,7 +149,8 @@ def run_live_targets(spark: SparkSession, polls: tuple[str, str | None], clean:
 
     def evaluate(df: DataFrame, batch_id: int) -> None:
         # The latest live day of each touched symbol, which a late file doesn't change.
-        stored = spark.read.parquet(f"{out}/session_bars").where(F.col("batch_id") <= batch_id)
+        stored = spark.read.schema(live.STORED_BARS).parquet(f"{out}/session_bars")
+        stored = stored.where(F.col("batch_id") <= batch_id)
         stored = stored.join(df.select("symbol").distinct(), "symbol", "left_semi")
         latest = stored.groupBy("symbol").agg(F.max("day").alias("day"))
         day_bars = read_session_bars(spark, out, batch_id, latest).withColumn(
@@ -164,13 +174,13 @@ def run_live_targets(spark: SparkSession, polls: tuple[str, str | None], clean:
 def live_target_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest target position per polled symbol, from the poll stream seeded with history."""
     out = new_output_dir(spark, "live_targets")
-    run_live_targets(spark, poll_source(data_dir), clean_bars(spark, data_dir), out)
+    run_live_targets(spark, poll_source(data_dir), clean_bars(spark, data_dir), out, files_per_trigger=None)
     rows = spark.read.parquet(f"{out}/targets")
     return live.latest_rows(rows, ["symbol"]).select("symbol", "timestamp", "date", "position_ext")
 
 
 def run_poll_targets(spark: SparkSession, polls: tuple[str, str | None], clean: DataFrame, out: str,
-                     files_per_trigger: int = 1, params: StrategyParams = live.LIVE_PARAMS,
+                     files_per_trigger: int | None = 1, params: StrategyParams = live.LIVE_PARAMS,
                      trigger: dict | None = None) -> None:
     """Stream polls into a version log (partitioned by poll day) and append
     every poll's target, each evaluated over its day's cached context.
@@ -231,6 +241,6 @@ def live_order_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order intents of the live loop: each poll's target, rounded to shares,
     against the shares held."""
     out = new_output_dir(spark, "live_intents")
-    run_poll_targets(spark, poll_source(data_dir), clean_bars(spark, data_dir), out)
+    run_poll_targets(spark, poll_source(data_dir), clean_bars(spark, data_dir), out, files_per_trigger=None)
     run_intents(spark, out)
     return spark.read.schema(live.INTENTS).parquet(f"{out}/intents")

@@ -41,6 +41,11 @@ BAR_VALUES = schema.BAR_COLUMNS[2:]
 
 SESSION_BARS_COLUMNS = [*schema.BAR_COLUMNS, "polled_at", "first_seen_at"]
 
+STORED_BARS = T.StructType(
+    [*schema.BARS.fields, T.StructField("polled_at", T.TimestampType()),
+     T.StructField("first_seen_at", T.TimestampType()), T.StructField("batch_id", T.LongType()),
+     T.StructField("day", T.DateType())]
+)
 POLL_TARGETS = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
