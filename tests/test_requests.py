@@ -1,13 +1,18 @@
 """Request backtests: each valid request equals a single run on its own range."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark import schema
 from tidemark.functions.columns import session_date
 from tidemark.operators import metrics as met
-from tidemark.params import StrategyParams
+from tidemark.operators.features import intraday_features
+from tidemark.params import ColumnParams, StrategyParams
+from tidemark.plans import requests as plan
 from tidemark.plans.backtest import Backtest
 from tidemark.plans.requests import request_backtests
 from tidemark.plans.tables import clean_bars, read_table
@@ -54,3 +59,39 @@ def test_requests_equal_single_runs(spark, data_root, size):
                 assert getattr(row, c) == pytest.approx(getattr(s, c), rel=1e-9, abs=1e-12), c
         checked += 1
     assert checked > 0
+
+
+def _tick_bars():
+    """Made-up bars of one symbol in whole cents, which often tie: sessions of uneven
+    length past the flat bar at 16:00, one of them without any open."""
+    rng, rows, price = random.Random(3), [], 500
+    for d in range(24):
+        start = dt.datetime(2024, 3, 1, 13, 0, tzinfo=dt.timezone.utc) + dt.timedelta(days=d)
+        for k in range(rng.randint(70, 100)):
+            price += rng.choice([-1, 0, 0, 1])
+            o = None if d == 9 else price / 100
+            rows.append(("TICK", start + dt.timedelta(minutes=2 * k), o, price / 100, price / 100,
+                         (price + rng.choice([-1, 0, 1])) / 100, 10.0, 1.0, price / 100))
+    return rows
+
+
+def test_runs_take_few_bars_of_a_session(spark):
+    bars = spark.createDataFrame(_tick_bars(), schema.BARS).cache()
+    sets = [(1, 2.0, 0.0, 2, 2), (2, 1.0, 0.0, 2, 1), (3, 1.5, 0.3, 3, 4)]
+    params = spark.createDataFrame(
+        [(i, k, lam, rv, nw, 0.7, 2.0, 2.0, None) for i, k, lam, rv, nw in sets], schema.PARAM_SETS
+    )
+    at, last = dt.datetime(2024, 3, 1), dt.date(2024, 3, 24)
+    asked = [(10 * i + d, at, "TICK", dt.date(2024, 3, d), last, i) for i, *_ in sets for d in (1, 7)]
+    requests = spark.createDataFrame(asked, schema.BACKTEST_REQUESTS)
+    got = {r.request_id: r for r in plan.run_requests(requests, bars, params, 3, [1, 2, 4]).collect()}
+    by_id = {i: StrategyParams(k_base=k, lam=lam, rv_window=rv, noise_window=nw) for i, k, lam, rv, nw in sets}
+    for request_id, _, _, start, _, i in asked:
+        own = bars.where(session_date(F.col("timestamp")) >= F.lit(start))
+        want = met.performance_stats(Backtest(own, by_id[i]).daily, params=by_id[i]).first()
+        assert got[request_id].n_days == want.n_days > 0
+        for c in ("mean_daily", "std_daily", "sharpe"):
+            assert getattr(got[request_id], c) == pytest.approx(getattr(want, c), rel=1e-9, abs=1e-12), c
+    columns = ColumnParams(max_rv_window=3, max_noise_window=4)
+    shared = plan.shared_features(intraday_features(bars), [4], columns)
+    assert plan.turning_bars(shared, [4]).where("turn").count() < bars.count() / 5

@@ -87,7 +87,10 @@ def full_window_stddev(value: Column, w: WindowSpec, n) -> Column:
         return F.when(F.count(value).over(frame) == n, F.stddev_samp(value).over(frame))
     vals, n_col = _full_window_array(value, w, n)
     mean = F.aggregate(vals, F.lit(0.0), lambda acc, s: acc + s["v"]) / n_col
-    ss = F.aggregate(vals, F.lit(0.0), lambda acc, s: acc + (s["v"] - mean) * (s["v"] - mean))
+    # Bound as a lambda's variable, the mean is computed once and not for every value.
+    ss = F.transform(
+        F.array(mean), lambda m: F.aggregate(vals, F.lit(0.0), lambda acc, s: acc + (s["v"] - m) * (s["v"] - m))
+    )[0]
     return F.when(_complete(vals, n_col) & (n_col > 1), F.sqrt(ss / (n_col - 1)))
 
 

@@ -75,10 +75,14 @@ def breakout(bars: DataFrame) -> DataFrame:
     )
 
 
+def is_inside(params=DEFAULT_PARAMS):
+    """Whether a bar's clock time lies in ``[entry_start, entry_end]``."""
+    return F.col("time").between(F.lit(params.entry_start), F.lit(params.entry_end))
+
+
 def in_entry_window(bars: DataFrame, params=DEFAULT_PARAMS) -> DataFrame:
     """Blank ``raw_signal`` outside ``[entry_start, entry_end]`` clock time (rows kept)."""
-    inside = F.col("time").between(F.lit(params.entry_start), F.lit(params.entry_end))
-    return bars.withColumn("raw_signal", F.when(inside, F.col("raw_signal")))
+    return bars.withColumn("raw_signal", F.when(is_inside(params), F.col("raw_signal")))
 
 
 def first_touch(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -95,12 +99,16 @@ def first_touch(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
+def is_flat(params=DEFAULT_PARAMS):
+    """Whether a bar's clock time forces its position flat."""
+    t = F.col("time")
+    return t >= F.lit(params.flatten_time) if params.stay_flat_after_close else t == F.lit(params.flatten_time)
+
+
 def flatten_at_close(bars: DataFrame, params=DEFAULT_PARAMS) -> DataFrame:
     """``base_position``: 0.0 on the bar stamped exactly ``flatten_time`` (the position
     resumes on the next bar), or on every bar from then on when ``stay_flat_after_close``."""
-    t = F.col("time")
-    flat = t >= F.lit(params.flatten_time) if params.stay_flat_after_close else t == F.lit(params.flatten_time)
-    return bars.withColumn("base_position", F.when(flat, F.lit(0.0)).otherwise(F.col("held")))
+    return bars.withColumn("base_position", F.when(is_flat(params), F.lit(0.0)).otherwise(F.col("held")))
 
 
 def sized(bars: DataFrame) -> DataFrame:
