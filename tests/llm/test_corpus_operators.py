@@ -6,8 +6,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from tidemark.llm import (
     toxicity,
 )
 from tidemark.llm.bpe_vocabulary import read_json, read_ranks
+from tidemark.llm.text_buffers import text_slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Names that the operators use themselves must not clash with columns of the input.
@@ -97,6 +100,39 @@ def test_tokens_equal_the_libraries(spark, odd_texts):
     assert all(r.text == (odd_texts[r.doc_id] or "") for r in decoded)
 
 
+@pytest.fixture(scope="module")
+def codec():
+    ranks = read_ranks(open(vocabulary("byte_bpe_multi_50k.tiktoken"), "rb").read())
+    return token_codec.Codec(token_codec.compiled(ranks)), ranks.ids
+
+
+def test_long_words_have_the_tokens_of_the_library(codec):
+    import tiktoken
+
+    codec, ranks = codec
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = "".join(random.Random(4).choices("acgt", k=30_000))
+    texts = [letters, "a" * 20_001, "abcdefghijk" * 700, "=" * 5_040, "日本" * 2_000, "", "b " + letters[:5_041]]
+    (part,) = text_slices(pa.array(texts))
+    ids, offsets = codec.encode(part)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library.encode_ordinary(t) for t in texts]
+    assert codec.decode(ids, offsets).to_pylist() == texts
+
+
+def test_encoding_keeps_no_more_memory_for_more_words(codec):
+    chance = random.Random(6)
+    tracemalloc.start()
+    try:
+        for _ in range(4):
+            text = " ".join("".join(chance.choices("abcdefghijklmnop", k=9)) for _ in range(40_000))
+            for part in text_slices(pa.array([text])):
+                codec[0].encode(part)
+            del text, part
+        assert tracemalloc.get_traced_memory()[0] < 2_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_every_prefix_has_its_count():
     from tokenizers import Tokenizer
 

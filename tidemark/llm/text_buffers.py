@@ -132,12 +132,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(found)
 
 
-def distinct_spans(data: np.ndarray, starts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+def span_dictionary(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct spans of a buffer that is cut without gaps at ``starts``, and which one each span is."""
     offsets = np.append(starts, len(data)).astype(np.int64)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
     spans = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-    return spans.dictionary.to_pylist(), spans.indices.to_numpy()
+    return spans.dictionary, spans.indices.to_numpy()
+
+
+def distinct_spans(data: np.ndarray, starts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """As :func:`span_dictionary`, with the spans as a list."""
+    spans, which = span_dictionary(data, starts)
+    return spans.to_pylist(), which
 
 
 # Classes of characters, as the split pattern of byte-level BPE sees them.

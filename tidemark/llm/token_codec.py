@@ -1,18 +1,19 @@
 """Byte-level BPE as a transducer: bytes in, token ids out, and back.
 
-The merges are compiled, as far as the texts need it, into a deterministic
-transducer.  Its state is the last token that is settled and the bytes behind
-it that later bytes may still regroup.  A token is emitted as soon as every
-continuation agrees on it, which takes no more bytes than the longest token
-has.  States and transitions are made when a text first leads to them.
+The merges are compiled into a deterministic transducer that reads a piece of
+text byte by byte.  Its state has, for each border at which a token may have
+begun that is still open, the bytes since then, as a node in the tree of all
+tokens, and the token before it.  A border stays open for no more bytes than the
+longest token has.  Each byte ends exactly one token, the last one of what was
+read so far; going back from a piece's last byte, these are its output.
+
+All distinct pieces of a slice of texts are read at the same time, so that a
+step is a few array operations.
 """
 
 from __future__ import annotations
 
-import codecs
-from collections.abc import Iterable, Iterator
-from itertools import chain, islice
-from os.path import commonprefix
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,155 +21,246 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.bpe_vocabulary import Neighbours, Vocabulary, read_ranks
-from tidemark.llm.text_buffers import TextSlice, distinct_spans, pieces_of, text_slices
+from tidemark.llm.bpe_vocabulary import Vocabulary, read_ranks
+from tidemark.llm.text_buffers import TextSlice, pieces_of, span_dictionary, text_slices
 from tidemark.llm.workers import map_batches, remembered
 
-# What a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 200_000
-REMEMBERED_STATES = 100_000
+# Pairs of tokens that a worker remembers; each has one place, which a later pair may take.
+REMEMBERED_PAIRS = 1 << 20
 
-_NONE = -1  # no settled token yet
+# Longer pieces than two windows are read in windows of so many bytes, which is a whole
+# number of repeats of most patterns, and as many more as it takes to agree with the next.
+WINDOW = 2520
+OVERLAP = 512
 
+_NEVER = np.iinfo(np.int32).max
 
-class State(NamedTuple):
-    """What later bytes can still depend on.
 
-    ``pending`` are the bytes behind the last settled token.  For each border in
-    them, the one at 0 included, ``last`` has the token before it and ``previous``
-    where that token begins; ``open`` are the borders at which a token may begin.
-    """
+class Tables(NamedTuple):
+    """A vocabulary compiled to arrays.
 
-    pending: bytes
-    last: tuple[int, ...]
-    previous: tuple[int, ...]
-    open: tuple[int, ...]
+    The tree of tokens has a node for each beginning of a token: ``steps`` has
+    node and next byte, sorted, ``nodes`` where that leads, ``token`` the id of a
+    node's bytes or -1, and ``inner`` whether longer tokens begin so.  The first 256
+    steps are those from the root.  ``pairs`` has the ids that merge, sorted, and ``when``
+    the time of each merge.  By id, ``order`` says when a token is made (-1: it is
+    a byte), ``left`` and ``right`` of what, and ``starts`` and ``sizes`` where its
+    bytes are in ``data``; ids without a token have size -1.  The last id, which no
+    text has, stands for the begin of a piece.
+    """
 
-    def tokens_before(self, border: int) -> tuple[int, ...]:
-        tokens = []
-        while border:
-            tokens.append(self.last[border])
-            border = self.previous[border]
-        return tuple(reversed(tokens))
+    steps: np.ndarray
+    nodes: np.ndarray
+    token: np.ndarray
+    inner: np.ndarray
+    pairs: np.ndarray
+    when: np.ndarray
+    order: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    data: np.ndarray
+
+
+def compiled(vocabulary: Vocabulary) -> Tables:
+    steps = {byte: byte + 1 for byte in range(256)}
+    token = [-1] * 257
+    for spelled, i in vocabulary.ids.items():
+        node = 0
+        for byte in spelled:
+            node = steps.setdefault(node << 8 | byte, len(token))
+            if node == len(token):
+                token.append(-1)
+        token[node] = i
+    keys = np.array(sorted(steps), np.int64)
+    inner = np.zeros(len(token), bool)
+    inner[keys >> 8] = True
+    merges = sorted((left << 20 | right, vocabulary.order[whole]) for (left, right), whole in vocabulary.merged.items())
+    pairs, when = np.array(merges, np.int64).reshape(-1, 2).T
+    count = max(vocabulary.ids.values()) + 2
+    order, left, right, starts, sizes = (np.full(count, -1, np.int32) for _ in range(5))
+    order[list(vocabulary.order)] = list(vocabulary.order.values())
+    wholes = list(vocabulary.halves)
+    left[wholes], right[wholes] = np.array(list(vocabulary.halves.values()), np.int32).reshape(-1, 2).T
+    ids = list(vocabulary.ids.values())
+    sizes[ids] = lengths = np.array([len(spelled) for spelled in vocabulary.ids])
+    starts[ids] = np.cumsum(lengths) - lengths
+    return Tables(
+        keys,
+        np.array([steps[key] for key in keys.tolist()], np.int32),
+        np.array(token, np.int32),
+        inner,
+        pairs.copy(),
+        when.astype(np.int32),
+        order,
+        left,
+        right,
+        starts,
+        sizes,
+        np.frombuffer(b"".join(vocabulary.ids), np.uint8),
+    )
+
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], missing)
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each run, one run after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 class Transducer:
-    """Emits the BPE tokens of a piece while its bytes come in."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._ids = vocabulary.ids
-        self._stands = Neighbours(vocabulary)
-        self._openings = {token[:k] for token in vocabulary.ids for k in range(1, len(token))}
-        self._forget()
-
-    def _forget(self) -> None:
-        begin = State(b"", (_NONE,), (0,), (0,))
-        self._states = [begin]
-        self._numbers = {(begin.last[0], begin.pending): 0}
-        self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-
-    def encode(self, pieces: Iterable[bytes]) -> Iterator[tuple[int, ...]]:
-        """The token ids of each piece; sorted pieces share the steps of their common begin."""
-        if len(self._states) > REMEMBERED_STATES:
-            self._forget()
-        steps, states = self._steps, self._states
-        # The state after each byte of a piece, and how many tokens were emitted until then.
-        before, emitted, trail = b"", [], [(0, 0)]
-        for piece in pieces:
-            shared = len(commonprefix((before, piece)))
-            del trail[shared + 1 :]
-            number, count = trail[-1]
-            del emitted[count:]
-            for byte in piece[shared:]:
-                key = number << 8 | byte
-                number, tokens = steps.get(key) or self._step(key)
-                emitted += tokens
-                trail.append((number, len(emitted)))
-            before = piece
-            yield (*emitted, *states[number].tokens_before(len(states[number].pending)))
-
-    def _step(self, key: int) -> tuple[int, tuple[int, ...]]:
-        pending, last, previous, open_ = self._states[key >> 8]
-        pending += bytes((key & 0xFF,))
-        size = len(pending)
-        for start in open_:
-            token = self._ids.get(pending[start:])
-            if token is not None and (last[start] == _NONE or self._stands[last[start] << 20 | token]):
-                break
-        last += (token,)
-        previous += (start,)
-        openings = self._openings
-        open_ = [border for border in open_ if pending[border:] in openings]
-        # Tokens are settled up to the border that lies on the way to every open one.
-        common = size
-        for border in open_:
-            while border != common:
-                if border > common:
-                    border = previous[border]
-                else:
-                    common = previous[common]
-        open_.append(size)
-        state = State(pending, last, previous, tuple(open_))
-        tokens = state.tokens_before(common)
-        if common:
-            state = State(
-                pending[common:],
-                last[common:],
-                tuple([at - common if at > common else 0 for at in previous[common:]]),
-                tuple([at - common for at in open_]),
-            )
-        number = self._numbers.setdefault((state.last[0], state.pending), len(self._states))
-        if number == len(self._states):
-            self._states.append(state)
-        self._steps[key] = step = (number, tokens)
-        return step
+    """Reads pieces byte by byte and writes their BPE tokens."""
+
+    def __init__(self, tables: Tables) -> None:
+        self._tables = tables
+        self._begin = len(tables.order) - 1
+        self._known = np.full(REMEMBERED_PAIRS, -1, np.int64)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of pieces that aren't empty, one after the other, and where each piece's begin."""
+        tables, first, at = self._tables, offsets[:-1], offsets[1:] - 1
+        long = at - first >= 2 * WINDOW
+        last = self._read(data, first[~long], at[~long])
+        for begin, end in zip(first[long], offsets[1:][long]):
+            last[begin:end] = self._read_in_windows(data[begin:end])
+        if len(last) and last.min() < 0:
+            raise ValueError("the vocabulary has no token for a byte of the text")
+        written = np.zeros(len(data), bool)
+        while len(at):
+            written[at] = True
+            at = at - tables.sizes[last[at]]
+            inside = at >= first
+            at, first = at[inside], first[inside]
+        return last[written], np.concatenate(([0], np.cumsum(written)))[offsets]
+
+    def _read(self, data: np.ndarray, at: np.ndarray, final: np.ndarray) -> np.ndarray:
+        """The token that ends with each byte of the pieces, whose first and final bytes are given."""
+        tables = self._tables
+        last = np.full(len(data), -1, np.int32)
+        goes_on = np.ones(len(data), bool)
+        goes_on[final] = False
+        before = np.full(len(at), self._begin, np.int32)
+        # The open borders: the next byte to read, the node and the token before.
+        byte, node, previous = at[:0], before[:0], before[:0]
+        while len(at):
+            node = _looked_up(tables.steps, tables.nodes, node.astype(np.int64) << 8 | data[byte], -1)
+            open_ = np.flatnonzero(node >= 0)
+            byte = np.concatenate((byte[open_], at))
+            node = np.concatenate((node[open_], tables.nodes[data[at]]))
+            previous = np.concatenate((previous[open_], before))
+            token = tables.token[node]
+            ends = np.flatnonzero(token >= 0)
+            ends = ends[self._stand(previous[ends], token[ends])]
+            last[byte[ends]] = token[ends]
+            open_ = np.flatnonzero(goes_on[byte] & tables.inner[node])
+            byte, node, previous = byte[open_] + 1, node[open_], previous[open_]
+            at = at[goes_on[at]]
+            before = last[at]
+            at = at + 1
+        return last
+
+    def _read_in_windows(self, piece: np.ndarray) -> np.ndarray:
+        """As ``_read`` for one long piece, of which overlapping windows are read at the same time.
+
+        What follows depends on no more of the last tokens than the longest token
+        has bytes.  Where two windows agree on these, they agree from there on.
+        """
+        begins = np.arange(0, len(piece) - OVERLAP, WINDOW)
+        sizes = np.minimum(WINDOW + OVERLAP, len(piece) - begins)
+        ends = np.cumsum(sizes)
+        last = self._read(piece[_runs(begins, sizes)], ends - sizes, ends - 1)
+        state = ends[:-1, None] - np.arange(1, self._tables.sizes.max() + 1)
+        if (last[state] != last[state + OVERLAP]).any():
+            return self._read(piece, np.array([0]), np.array([len(piece) - 1]))
+        again = ends[:-1, None] + np.arange(OVERLAP)
+        return np.delete(last, again.ravel())
+
+    def _stand(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether BPE can leave the left token directly before the right one."""
+        pairs = left.astype(np.int64) << 20 | right
+        places = (pairs * 0x9E3779B1 >> 16) % REMEMBERED_PAIRS
+        known = self._known[places]
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            known[new] = pairs[new] << 1 | self._work_out(left[new], right[new])
+            self._known[places[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def _work_out(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """As ``_stand``, from the merges.
+
+        The merges that made the two tokens are undone, the latest first.  The
+        border stands if what is on its sides at any time doesn't merge before
+        one of the two merges with something else.
+        """
+        tables = self._tables
+        stands = np.ones(len(left), bool)
+        rows = np.arange(len(left))
+        left_until = right_until = np.full(len(left), _NEVER, np.int32)
+        while len(rows):
+            when = _looked_up(tables.pairs, tables.when, left.astype(np.int64) << 20 | right, _NEVER)
+            # Of equal merges the leftmost comes first.
+            merge = (when < left_until) & (when <= right_until)
+            stands[rows[merge]] = False
+            made = tables.order[left], tables.order[right]
+            rest = np.flatnonzero(~merge & (np.maximum(*made) >= 0))
+            rows, left, right, left_until, right_until = (x[rest] for x in (rows, left, right, left_until, right_until))
+            left_made, right_made = (x[rest] for x in made)
+            undo = left_made > right_made
+            left_until, right_until = np.where(undo, left_made, left_until), np.where(undo, right_until, right_made)
+            left, right = np.where(undo, tables.right[left], left), np.where(undo, right, tables.left[right])
+        return stands
 
 
 class Codec:
     """Encodes whole texts and decodes token ids."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._transducer = Transducer(vocabulary)
-        self._known: dict[bytes, tuple[int, ...]] = {}
-        self._bytes = {i: token for token, i in vocabulary.ids.items()}
+    def __init__(self, tables: Tables) -> None:
+        self._tables = tables
+        self._transducer = Transducer(tables)
 
-    def encode(self, part: TextSlice) -> Iterator[list[int]]:
-        """The token ids of each text of a slice."""
+    def encode(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of a slice of texts, one text after the other, and where each text's begin."""
         starts = pieces_of(part)
-        pieces, which = distinct_spans(part.data, starts)
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        known = self._known
-        new = sorted(piece for piece in pieces if piece not in known)
-        known.update(zip(new, self._transducer.encode(new)))
-        tokens = np.empty(len(pieces), dtype=object)
-        tokens[:] = [known[piece] for piece in pieces]
-        borders = np.searchsorted(starts, part.offsets).tolist()
-        for begin, end in zip(borders, borders[1:]):
-            yield list(chain.from_iterable(tokens[which[begin:end]]))
-
-    def decode(self, ids: Iterable[int], chunk: int = 4096) -> Iterator[str]:
-        """The text of a stream of ids, given out as its characters become complete.
-
-        A character's bytes may be spread over tokens and chunks.  Ids that leave
-        a character incomplete, or aren't UTF-8 together, raise a ``UnicodeDecodeError``.
+        if not len(starts):
+            return np.zeros(0, np.int32), np.zeros(len(part) + 1, np.int64)
+        pieces, which = span_dictionary(part.data, starts)
+        _, offsets, data = pieces.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[: len(pieces) + 1]
+        tokens, begins = self._transducer.encode(np.frombuffer(data, np.uint8)[: offsets[-1]], offsets)
+        counts = np.diff(begins)[which]
+        before = np.concatenate(([0], np.cumsum(counts)))
+        return tokens[_runs(begins[which], counts)], before[np.searchsorted(starts, part.offsets)]
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The texts of token ids that begin at the offsets.
+
+        A character's bytes may be spread over tokens.  Ids without a token, and
+        ids of a text that aren't UTF-8 together, raise an error.
         """
-        decoder = codecs.getincrementaldecoder("utf-8")()
-        tokens, ids = self._bytes, iter(ids)
-        while part := b"".join(map(tokens.__getitem__, islice(ids, chunk))):
-            yield decoder.decode(part)
-        yield decoder.decode(b"", final=True)
-
-
-def _broadcast_vocabulary(spark: SparkSession, ranks_file: str) -> Broadcast:
-    """The vocabulary with its merges, which are worked out once for all workers."""
+        tables = self._tables
+        sizes = tables.sizes[ids.view(np.uint32)]
+        if len(sizes) and sizes.min() < 0:
+            raise ValueError("there are ids that the vocabulary doesn't have")
+        data = tables.data[_runs(tables.starts[ids], sizes)]
+        ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))[offsets]
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.large_string()).cast(pa.string())
+
+
+def _broadcast_tables(spark: SparkSession, ranks_file: str) -> Broadcast:
+    """The compiled vocabulary, which is worked out once for all workers."""
     with open(ranks_file, "rb") as file:
-        return spark.sparkContext.broadcast(read_ranks(file.read()))
+        return spark.sparkContext.broadcast(compiled(read_ranks(file.read())))
 
 
 @remembered
-def _codec(vocabulary: Broadcast) -> Codec:
-    return Codec(vocabulary.value)
+def _codec(tables: Broadcast) -> Codec:
+    return Codec(tables.value)
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -180,22 +272,18 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", key: str
     columns are ignored.  ``ranks_file`` is read on the driver and sent along
     with the tasks.
     """
-    vocabulary = _broadcast_vocabulary(docs.sparkSession, ranks_file)
+    tables = _broadcast_tables(docs.sparkSession, ranks_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(vocabulary)
+        codec = _codec(tables)
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                ids, decoded = [], []
-                for found in codec.encode(part):
-                    ids.append(np.array(found, dtype=np.int32))
-                    decoded.append("".join(codec.decode(found)))
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                ids, offsets = codec.encode(part)
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(part.first, len(part)),
-                        pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
-                        pa.array(decoded, pa.string()),
+                        pa.ListArray.from_arrays(offsets.astype(np.int32), ids),
+                        codec.decode(ids, offsets),
                     ],
                     names=[key, "ids", "decoded"],
                 )
@@ -206,13 +294,16 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", key: str
 
 def decode_ids(encoded: DataFrame, ranks_file: str, ids: str = "ids", key: str = "doc_id") -> DataFrame:
     """The text of every row of token ids, as ``text`` beside the key; null ids give an empty text."""
-    vocabulary = _broadcast_vocabulary(encoded.sparkSession, ranks_file)
+    tables = _broadcast_tables(encoded.sparkSession, ranks_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(vocabulary)
+        codec = _codec(tables)
         for batch in batches:
-            texts = ["".join(codec.decode(found or ())) for found in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=[key, "text"])
+            lists = batch.column(1)
+            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            found = lists.flatten().to_numpy(zero_copy_only=True)
+            texts = codec.decode(found, np.concatenate(([0], np.cumsum(sizes))))
+            yield pa.record_batch([batch.column(0), texts], names=[key, "text"])
 
     kind = encoded.schema[key].dataType.simpleString()
     return map_batches(encoded.select(key, ids), decode, f"`{key}` {kind}, text string")
