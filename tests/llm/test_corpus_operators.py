@@ -212,6 +212,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {i: (len(s), root(i)) for i, s in enumerate(sets)}
 
 
+def test_texts_are_compared_without_being_shuffled(spark, monkeypatch):
+    plans = []
+
+    def written(rows, name):
+        if name == "sets":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, name)
+
+    write = ngram_join.written
+    monkeypatch.setattr(ngram_join, "written", written)
+    texts = sentences(20)
+    texts += [f"{text} more" for text in texts]
+    found = ngram_join.near_duplicates(table(spark, texts)).collect()
+    assert all(r.component_id == r.doc_id % 20 for r in found)
+    assert plans and not any("Exchange" in plan[plan.rindex("MapInArrow") :] for plan in plans)
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(200)] + [(500, 501)], "a bigint, b bigint")
     found = {r.node: r.component for r in components.connected_components(links).collect()}

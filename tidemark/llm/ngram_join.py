@@ -48,6 +48,10 @@ DISTANCES = (1, 2, 4, 8)
 # one of so many before it: near copies share a hundred, of which one is enough.
 RECENT = 12
 
+# Bits of the bitmap that tells which documents' sets are compared. With very many of
+# them it lets others through, which costs time but changes no result.
+PLACES = 1 << 25
+
 
 def shingle_hashes(part: TextSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of a slice in text order, and the number before each text.
@@ -86,7 +90,7 @@ def _frequency_order(docs: DataFrame, width: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(values, dtype=np.uint32).astype(np.int64)
+                sums[block] = sums.get(block, 0) + _counts(values)
         if sums:
             yield _blocks(sums)
 
@@ -94,17 +98,22 @@ def _frequency_order(docs: DataFrame, width: int) -> np.ndarray:
     counted = map_batches(docs.select("text"), count, schema)
     counts = np.zeros((_BLOCKS, COUNTERS // _BLOCKS))
     for block, values in map_batches(counted.repartition(_BLOCKS, "block"), add, schema).collect():
-        counts[block] = np.frombuffer(values, dtype=np.uint32)
+        counts[block] = _counts(values)
     counts = counts.ravel()
     above = np.log2(np.maximum(counts, 1) / max(counts.mean(), 1.0))
     return np.clip(np.round(4 * above), 0, _CLASSES - 1).astype(np.uint8)
 
 
 def _blocks(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    stored = [np.minimum(v, 0xFFFFFFFF).astype(np.uint32).tobytes() for v in counts.values()]
+    stored = [v.astype(np.min_scalar_type(v.max())).tobytes() for v in counts.values()]
     return pa.record_batch([pa.array(list(counts), pa.int32()), pa.array(stored, pa.binary())], names=["block", "counts"])
 
 
+def _counts(stored: bytes) -> np.ndarray:
+    """The counts of a block, which are stored in as few bytes each as the largest takes."""
+    return np.frombuffer(stored, dtype=f"u{len(stored) * _BLOCKS // COUNTERS}").astype(np.int64)
+
+
 def _sets(part: TextSlice, width: int, order: np.ndarray) -> Iterator[np.ndarray]:
     """Each text's set of shingles as sorted 64-bit keys: frequency class, then hash."""
     found, before = shingle_hashes(part, width)
@@ -145,11 +154,29 @@ def _prefix_size(n: int, percent: int) -> int:
     return n + (-percent * n // 100) + 1 if n else 0
 
 
-def _of_sets(docs: DataFrame, width: int, order, describe: Callable[[np.ndarray], tuple], columns: pa.Schema) -> DataFrame:
-    """The key of each document and what ``describe`` returns for its set."""
+def _of_sets(
+    docs: DataFrame, width: int, order, describe: Callable[[np.ndarray], tuple], columns: pa.Schema, ids: DataFrame | None = None
+) -> DataFrame:
+    """The key of each document and what ``describe`` returns for its set.
+
+    With ``ids``, only of the documents that have one of these, and perhaps a few others.
+    The texts stay where they are: a bitmap of the ids' hashes tells which to take.
+    """
+    bitmap = None
+    if ids is not None:
+        place = 1 + F.pmod(F.xxhash64("id"), F.lit(PLACES))
+        docs = docs.withColumn("place", place)
+        bits = F.bitmap_construct_agg(F.bitmap_bit_position("place"))
+        taken = np.zeros((PLACES >> 15, 1 << 12), np.uint8)
+        for bucket, found in ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place")).agg(bits).collect():
+            taken[bucket - 1] = np.frombuffer(found, np.uint8)
+        bitmap = docs.sparkSession.sparkContext.broadcast(taken.ravel())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if bitmap is not None:
+                at = batch.column(2).to_numpy() - 1
+                batch = batch.filter(pa.array((bitmap.value[at >> 3] >> (at & 7) & 1).astype(bool)))
             for part in text_slices(batch.column(1)):
                 found = zip(*map(describe, _sets(part, width, order.value)))
                 ids = batch.column(0).slice(part.first, len(part))
@@ -179,20 +206,19 @@ def _described(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
     return _of_sets(docs, width, order, describe, pa.schema([*columns, ("sketch", pa.list_(pa.int64()))]))
 
 
-def _prefixes(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
+def _prefixes(docs: DataFrame, width: int, percent: int, order, ids: DataFrame) -> DataFrame:
     def describe(keys: np.ndarray) -> tuple:
         return len(keys), keys[: _prefix_size(len(keys), percent)]
 
-    return _of_sets(docs, width, order, describe, pa.schema([("n", pa.int64()), ("prefix", pa.list_(pa.int64()))]))
+    return _of_sets(docs, width, order, describe, pa.schema([("n", pa.int64()), ("prefix", pa.list_(pa.int64()))]), ids)
 
 
-def _sets_of(docs: DataFrame, pairs: DataFrame, width: int, order) -> DataFrame:
-    """The sets, and sketches of them, of the documents that occur in the pairs."""
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
-    chosen = docs.join(ids, "id", "left_semi").dropDuplicates(["id"])
-    columns = pa.schema([("keys", pa.binary()), ("size", pa.int64()), ("sketch", pa.binary())])
-    describe = lambda keys: (keys.tobytes(), len(keys), _fitting_sketch(keys).tobytes())
-    return written(_of_sets(chosen, width, order, describe, columns), "sets")
+def _sets_of(docs: DataFrame, pairs: DataFrame, width: int, order, stored: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The size of each set that occurs in the pairs and what ``stored`` makes of it; a few others may be among them."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    columns = pa.schema([("size", pa.int64()), ("stored", pa.binary())])
+    describe = lambda keys: (len(keys), stored(keys).tobytes())
+    return written(_of_sets(docs, width, order, describe, columns, ids), "sets")
 
 
 def _enough(overlap: Column, n: Column, m: Column, percent: int) -> Column:
@@ -205,8 +231,8 @@ def _differing(x: str, y: str) -> Column:
     return sum((F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(SKETCH_WORDS)), F.lit(0))
 
 
-def _kept_pairs(pairs: DataFrame, sets: DataFrame, column: str, similar: Callable[[np.ndarray, np.ndarray, int], bool]) -> DataFrame:
-    """The pairs (a, b) for which ``similar`` holds, given a binary column of both sets and their sizes' sum."""
+def _kept_pairs(pairs: DataFrame, sets: DataFrame, similar: Callable[[np.ndarray, np.ndarray, int], bool]) -> DataFrame:
+    """The pairs (a, b) for which ``similar`` holds, given what is stored of both sets and their sizes' sum."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,13 +242,13 @@ def _kept_pairs(pairs: DataFrame, sets: DataFrame, column: str, similar: Callabl
             ]
             yield batch.select([0, 1]).filter(pa.array(found, pa.bool_()))
 
-    x = sets.select(F.col("id").alias("a"), F.col(column).alias("x"), F.col("size").alias("n"))
-    y = sets.select(F.col("id").alias("b"), F.col(column).alias("y"), F.col("size").alias("m"))
+    x = sets.select(F.col("id").alias("a"), F.col("stored").alias("x"), F.col("size").alias("n"))
+    y = sets.select(F.col("id").alias("b"), F.col("stored").alias("y"), F.col("size").alias("m"))
     both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", F.col("n") + F.col("m"))
     return map_batches(both, check, "a bigint, b bigint")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, order) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar: the sketches of most others tell, the sets decide."""
 
     def may_be_similar(x: np.ndarray, y: np.ndarray, total: int) -> bool:
@@ -232,8 +258,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         overlap = len(np.intersect1d(x.view(np.int64), y.view(np.int64), assume_unique=True))
         return overlap * (100 + percent) >= total * percent
 
-    likely = written(_kept_pairs(pairs, sets, "sketch", may_be_similar), "likely-pairs")
-    return _kept_pairs(likely, sets, "keys", similar)
+    sketches = _sets_of(docs, pairs, width, order, _fitting_sketch)
+    likely = written(_kept_pairs(pairs, sketches, may_be_similar), "likely-pairs")
+    return _kept_pairs(likely, _sets_of(docs, likely, width, order, np.asarray), similar)
 
 
 def near_duplicates(
@@ -260,16 +287,17 @@ def near_duplicates(
     groups = members.groupBy("group", "n").agg(F.min("member").alias("first"), F.min_by("sketch", "member").alias("first_sketch"))
     members = written(members.join(groups, ["group", "n"]), "set-members")
     firsts = members.where("member = first").select(F.col("first").alias("id"))
-    prefixes = _prefixes(docs, width, percent, order).join(firsts, "id", "left_semi").dropDuplicates(["id"])
-    shared = written(_shared_shingles(prefixes), "shared-shingles")
+    if not described.groupBy("id").count().where("count > 1").isEmpty():
+        docs = written(docs.dropDuplicates(["id"]), "texts")
+    shared = written(_shared_shingles(_prefixes(docs, width, percent, order, firsts)), "shared-shingles")
 
     inside = members.where("member != first").select(F.col("first").alias("a"), F.col("member").alias("b"))
     pairs = written(inside.union(_neighbours(shared, percent)).distinct(), "near-pairs")
-    links = written(_verified(pairs, _sets_of(docs, pairs, width, order), percent), "near-links")
+    links = written(_verified(pairs, docs, width, percent, order), "near-links")
     joined = connected_components(links)
     rest = written(_between_components(shared, members, joined, percent), "near-pairs")
     if not rest.isEmpty():
-        more = _verified(rest, _sets_of(docs, rest, width, order), percent)
+        more = _verified(rest, docs, width, percent, order)
         joined = connected_components(written(links.union(more), "near-links"))
 
     component = F.coalesce("component", "member")
